@@ -136,3 +136,26 @@ MART_COLUMNS = [*MART_SOURCE_COLUMNS, *MART_FEATURES]
 # Names of the published outputs.
 ENRICHED_TABLE = "catalog_enriched"
 MART_TABLE = "catalog_mart"
+
+
+_FEATURE_TYPES = {
+    "TYPE_COUNT": _LONG,
+    "BASE_STATS": _LONG,
+    "EGG_HATCH_TIME": _LONG,
+    "BMI": _DOUBLE,
+    "BMI_RANK": _LONG,
+}
+
+
+def _output_struct(columns: list[str]) -> T.StructType:
+    back = {v: k for k, v in RENAMES.items()}
+    fields = []
+    for c in columns:
+        t = _FEATURE_TYPES.get(c) or _TYPES[back.get(c, c)]
+        fields.append(T.StructField(c, t, True))
+    return T.StructType(fields)
+
+
+# Schemas the two published outputs are built with.
+ENRICHED_SCHEMA = _output_struct(ENRICHED_COLUMNS)
+MART_SCHEMA = _output_struct(MART_COLUMNS)
