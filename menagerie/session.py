@@ -46,6 +46,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_run_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run created itself (a staging area), on any Hadoop file system."""
     fs, p = _hadoop_path(spark, path)
