@@ -69,8 +69,8 @@ def attach_by_key(
         )
     )
     tagged = rows.join(F.broadcast(hot), _null_safe(list(zip(keys, hot_alias))), "left")
-    salt_source = (
-        as_column(row_id) if row_id else F.xxhash64(*[as_column(c) for c in rows.columns])
+    salt_source = F.xxhash64(
+        *([as_column(row_id)] if row_id else [as_column(c) for c in rows.columns])
     )
     tagged = tagged.withColumn(
         "__salt",

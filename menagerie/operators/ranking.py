@@ -2,13 +2,14 @@
 
 ``row_number() OVER (ORDER BY v)`` with no PARTITION BY moves every row into one task. Here the
 rows are range-partitioned on the full sort order instead (Spark samples the keys and cuts the
-range into ``num_partitions`` pieces), each piece is sorted locally, and a row's rank is the
-number of rows in earlier pieces plus its position in its own piece. Only one row per piece (a
-bounded table) is broadcast back.
-
-Every sort order ends with a unique, checkpointed row id, so the order is total: the range
-cut can split any run of equal values, even a value shared by a third of all rows, and a
-recomputed task sees exactly the same pieces.
+range into pieces), each piece is sorted locally, and a row's rank is the number of rows in
+earlier pieces plus its position in its own piece.
+
+The range cut is taken once and stored with a reliable checkpoint together with each row's piece
+and position, and everything after reads that one copy: piece sizes (a bounded table, one row per
+piece) and ranks always describe the same cut, also when a lost task is recomputed. Every sort
+order ends with a unique, stable row id, so the order is total and the cut can split any run of
+equal values, even a value or a group of copies holding a third of all rows.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ NULLS = ("first", "last")
 
 
 def _value_order(value: str, descending: bool) -> Column:
-    # Spark orders NaN above +Infinity, so NaN comes first when descending.
+    # Spark orders NaN above +Infinity, so NaN comes first when descending; NULL goes last.
     v = as_column(value)
     return F.desc_nulls_last(v) if descending else F.asc_nulls_last(v)
 
@@ -43,18 +44,26 @@ def _stable(df: DataFrame, row_id: str | None) -> tuple[DataFrame, str, bool]:
     return with_row_id(df, ROW_ID), ROW_ID, True
 
 
+def _piece_offsets(cut: DataFrame, weight: Column | None = None) -> DataFrame:
+    """One row per piece of a stored cut: how many rows (or how much weight) precede it."""
+    w = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    sizes = sorted(tuple(r) for r in cut.groupBy("__piece").agg(w.alias("n")).collect())
+    rows, before = [], 0
+    for piece, n in sizes:
+        rows.append((piece, before, n))
+        before += n or 0
+    return cut.sparkSession.createDataFrame(rows, "__piece int, __offset long, __size long")
+
+
 def _positions(rows: DataFrame, order: list[Column], pieces: int) -> DataFrame:
     """Add ``__before``: how many rows sort strictly before this one in the total ``order``."""
-    ranged = rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("__piece", F.spark_partition_id()).withColumn(
+    cut = rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order)
+    cut = cut.withColumn("__piece", F.spark_partition_id()).withColumn(
         "__local", F.monotonically_increasing_id() - F.shiftleft(F.col("__piece").cast("long"), 33)
     )
-    sizes = ranged.groupBy("__piece").agg(F.count(F.lit(1)).alias("__size"))
-    earlier = Window.orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "__piece", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__offset")
-    )
-    placed = ranged.join(F.broadcast(offsets), "__piece")
+    cut = reliable_checkpoint(cut)
+    offsets = _piece_offsets(cut).drop("__size")
+    placed = cut.join(F.broadcast(offsets), "__piece")
     return placed.withColumn("__before", F.col("__offset") + F.col("__local")).drop(
         "__piece", "__local", "__offset"
     )
@@ -90,7 +99,8 @@ def ordinal_rank(
         F.asc_nulls_last(as_column(key)),
         F.asc(as_column(rid)),
     ]
-    placed = _positions(base.filter(v.isNotNull()), order, _pieces(base, num_partitions))
+    # NULL values sort after every value of their partition, so they shift no rank.
+    placed = _positions(base, order, _pieces(base, num_partitions))
     if parts:
         starts = placed.groupBy(*[as_column(p) for p in parts]).agg(
             F.min("__before").alias("__start"), F.count(F.lit(1)).alias("__weight_n")
@@ -99,10 +109,9 @@ def ordinal_rank(
         rank = F.col("__before") - F.col("__start") + 1
     else:
         rank = F.col("__before") + 1
-    ranked = placed.withColumn(out, rank.cast("long")).drop("__before", "__start")
-    nulls = base.filter(v.isNull()).withColumn(out, F.lit(None).cast("long"))
-    result = ranked.unionByName(nulls)
-    return result.drop(rid) if added else result
+    ranked = placed.withColumn(out, F.when(v.isNotNull(), rank).cast("long"))
+    ranked = ranked.drop("__before", "__start")
+    return ranked.drop(rid) if added else ranked
 
 
 def competition_rank(
@@ -133,78 +142,81 @@ def competition_rank(
     v = as_column(value)
     pcols = [as_column(p) for p in parts]
     counted = df.groupBy(*pcols, v).agg(F.count(F.lit(1)).alias("__n"))
-    distinct = reliable_checkpoint(counted)
+    # One row per (partition, value), NULL value last in its partition; stored once.
     order = [*[F.asc_nulls_first(p) for p in pcols], _value_order(value, descending)]
-
-    values = distinct.filter(v.isNotNull())
-    ranged = values.repartitionByRange(_pieces(distinct, num_partitions), *order).withColumn(
-        "__piece", F.spark_partition_id()
-    )
+    cut = counted.repartitionByRange(_pieces(counted, num_partitions), *order)
+    cut = reliable_checkpoint(cut.withColumn("__piece", F.spark_partition_id()))
     earlier_in_piece = (
         Window.partitionBy("__piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = ranged.withColumn(
-        "__pre", F.coalesce(F.sum("__n").over(earlier_in_piece), F.lit(0))
-    )
-    totals = ranged.groupBy("__piece").agg(F.sum("__n").alias("__total"))
-    earlier = Window.orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "__piece", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset")
-    )
+    within = cut.withColumn("__pre", F.coalesce(F.sum("__n").over(earlier_in_piece), F.lit(0)))
+    offsets = _piece_offsets(cut, weight=F.col("__n")).drop("__size")
     before = within.join(F.broadcast(offsets), "__piece").withColumn(
         "__before", F.col("__offset") + F.col("__pre")
     )
-
-    null_rows = distinct.filter(v.isNull()).select(*pcols, F.col("__n").alias("__nulls"))
     if parts:
-        # One row per partition value (NULL included): where its values start in the global
-        # order, how many non-NULL and how many NULL rows it holds.
-        info = (
-            before.select(
-                *pcols,
-                F.col("__before").alias("__start"),
-                F.col("__n").alias("__values"),
-                F.lit(None).cast("long").alias("__nulls"),
-            )
-            .unionByName(
-                null_rows.select(
-                    *pcols,
-                    F.lit(None).cast("long").alias("__start"),
-                    F.lit(None).cast("long").alias("__values"),
-                    "__nulls",
-                )
-            )
-            .groupBy(*pcols)
-            .agg(
-                F.min("__start").alias("__start"),
-                F.sum("__values").alias("__values"),
-                F.sum("__nulls").alias("__nulls"),
-                F.lit(1).alias("__weight_n"),
-            )
+        info = before.groupBy(*pcols).agg(
+            F.min("__before").alias("__start"),
+            F.sum(F.when(v.isNull(), F.col("__n"))).alias("__nulls"),
+            F.lit(1).alias("__weight_n"),
         )
-        before = attach_by_key(before, info.drop("__values"), parts, weight="__weight_n")
-        nulls_info = attach_by_key(
-            null_rows, info.drop("__nulls", "__start"), parts, weight="__weight_n"
+        before = attach_by_key(before, info, parts, weight="__weight_n")
+        start = F.col("__start")
+        null_count = F.coalesce(F.col("__nulls"), F.lit(0))
+    else:
+        start = F.lit(0)
+        null_count = F.lit(
+            counted.filter(v.isNull()).agg(F.sum("__n")).first()[0] or 0
         )
-        offset = F.col("__before") - F.col("__start")
-        null_before = F.coalesce(F.col("__nulls"), F.lit(0))
-        value_total = F.coalesce(F.col("__values"), F.lit(0))
+    # Rows of a partition before this value: all its non-NULL rows for the NULL row when
+    # NULLs go last, since the NULL row sorts after every value.
+    preceding = F.col("__before") - start
+    if nulls == "first":
+        rank = F.when(v.isNull(), F.lit(1)).otherwise(1 + preceding + null_count)
     else:
-        agg = distinct.agg(
-            F.sum(F.when(v.isNull(), F.col("__n"))).alias("nulls"),
-            F.sum(F.when(v.isNotNull(), F.col("__n"))).alias("values"),
-        ).first()
-        nulls_info = null_rows
-        offset = F.col("__before")
-        null_before = F.lit(agg["nulls"] or 0)
-        value_total = F.lit(agg["values"] or 0)
-
-    lead = null_before if nulls == "first" else F.lit(0)
-    value_ranks = before.select(*pcols, v, "__n", (1 + offset + lead).cast("long").alias(out))
-    null_rank = F.lit(1) if nulls == "first" else 1 + value_total
-    null_ranks = nulls_info.select(
-        *pcols, F.lit(None).cast(df.schema[value].dataType).alias(value),
-        F.col("__nulls").alias("__n"), null_rank.cast("long").alias(out)
-    )
-    table = value_ranks.unionByName(null_ranks)
+        rank = 1 + preceding
+    table = before.select(*pcols, v, "__n", rank.cast("long").alias(out))
     return attach_by_key(df, table, [*parts, value], weight="__n", row_id=row_id)
+
+
+def approximate_ordinal_rank(
+    df: DataFrame,
+    value: str,
+    key: str,
+    out: str,
+    *,
+    rel_error: float = 0.001,
+    descending: bool = True,
+    row_id: str | None = None,
+) -> DataFrame:
+    """Ordinal rank within ``rel_error * m + 1`` of the exact one, without sorting the rows.
+
+    The non-NULL rows (m of them) are range-cut on (value, key, row id) into pieces of at most
+    ``2 * floor(rel_error * m + 1) + 1`` rows, counted exactly; every row of a piece gets the piece's
+    middle rank. A row's exact rank lies inside its piece, so the error is at most half a piece,
+    and a higher value never ranks below a lower one. Only the piece sizes (a bounded table)
+    travel to the driver. Should sampling ever produce a larger piece, the exact rank is used.
+    """
+    if not 0 < rel_error < 1:
+        raise ValueError("rel_error must be in (0, 1)")
+    base, rid, added = _stable(df, row_id)
+    v = as_column(value)
+    total, m = base.agg(F.count(F.lit(1)), F.count(v)).first()
+    slack = rel_error * m + 1
+    # The middle rank of a piece of n rows is at most floor(n / 2) from any rank in the piece.
+    largest = 2 * int(slack) + 1
+    pieces = max(1, -(-total // largest))
+    order = [_value_order(value, descending), F.asc_nulls_last(as_column(key)), F.asc(as_column(rid))]
+    cut = base.repartitionByRange(pieces, *order).withColumn("__piece", F.spark_partition_id())
+    cut = reliable_checkpoint(cut)
+    offsets = _piece_offsets(cut.filter(v.isNotNull()))
+    sizes = [r["__size"] for r in offsets.select("__size").collect()]
+    if sizes and max(sizes) > largest:
+        exact = ordinal_rank(cut.drop("__piece"), value, key, out, descending=descending, row_id=rid)
+        return exact.drop(rid) if added else exact
+    middle = offsets.select("__piece", (F.col("__offset") + (F.col("__size") + 1) / 2).cast("long").alias("__mid"))
+    ranked = cut.join(F.broadcast(middle), "__piece", "left").withColumn(
+        out, F.when(v.isNotNull(), F.col("__mid")).cast("long")
+    )
+    ranked = ranked.drop("__piece", "__mid")
+    return ranked.drop(rid) if added else ranked

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.features import ceil_div, ratio_to_square_f32, row_sum
 from menagerie.operators.grouping import group_size
-from menagerie.operators.ranking import ordinal_rank
+from menagerie.operators.ranking import approximate_ordinal_rank, ordinal_rank
 from menagerie.operators.relational import filter_equals, join_on_key, rename_columns
 from menagerie.schemas import ENRICHED_COLUMNS, KEY, RENAMED_STATS, RENAMES
-from menagerie.sources.checkpoint import ROW_ID, with_row_id
+from menagerie.sources.checkpoint import ROW_ID
 from menagerie.sources.tables import read_slices
 
 
@@ -61,23 +61,52 @@ def with_row_features(df: DataFrame) -> DataFrame:
     )
 
 
+def with_scan_ids(df: DataFrame, name: str) -> DataFrame:
+    """Add a row id assigned right after the scan: stable across recomputation, because file
+    splits and the row order inside them are fixed. Apply filters before, so they still reach
+    the scan."""
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def kept_rows(
+    base: DataFrame, battle: DataFrame, repro: DataFrame, generation: int | None = 1
+) -> DataFrame:
+    """The renamed catalog rows of one generation (``None``: every non-NULL generation), each
+    with a unique, stable ``ROW_ID`` made of the ids of the three slice rows it joins.
+
+    The generation filter is applied to the base slice before the join (the same rows as
+    filtering after it, since GEN is a base column), so it reaches the base scan.
+    """
+    gen = F.col("GEN")
+    kept_base = base.filter(gen.isNotNull() if generation is None else gen == F.lit(generation))
+    parts = [
+        with_scan_ids(frame.filter(F.col(KEY).isNotNull()), f"__scan_{i}")
+        for i, frame in enumerate([kept_base, battle, repro])
+    ]
+    joined = renamed_catalog(join_on_key(parts, KEY))
+    ids = [f"__scan_{i}" for i in range(3)]
+    return joined.withColumn(ROW_ID, F.struct(*ids)).drop(*ids)
+
+
 def enrich(kept: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add TYPE_COUNT and BMI_RANK (within ``partition_by``) to rows with row features."""
+    """Add the five features to kept rows that carry a stable ``ROW_ID``.
+
+    The rank runs first: its stored range cut holds every kept row with its row features, and
+    the type counts (a map-side aggregate attached by a size-checked broadcast) read that copy
+    instead of recomputing the join.
+    """
     parts = list(partition_by)
-    staged = with_row_id(with_row_features(kept))
-    counted = group_size(staged, [*parts, "TYPE_1"], "TYPE_COUNT", row_id=ROW_ID)
-    ranked = ordinal_rank(
-        counted, "BMI", KEY, "BMI_RANK", partition_by=parts, row_id=ROW_ID
-    )
-    return ranked.select(*ENRICHED_COLUMNS)
+    feats = with_row_features(kept)
+    ranked = ordinal_rank(feats, "BMI", KEY, "BMI_RANK", partition_by=parts, row_id=ROW_ID)
+    counted = group_size(ranked, [*parts, "TYPE_1"], "TYPE_COUNT", row_id=ROW_ID)
+    return counted.select(*ENRICHED_COLUMNS)
 
 
 def enriched_catalog(
     base: DataFrame, battle: DataFrame, repro: DataFrame, generation: int = 1
 ) -> DataFrame:
     """The 47-column enriched catalog of one generation."""
-    kept = generation_catalog(renamed_catalog(joined_catalog(base, battle, repro)), generation)
-    return enrich(kept)
+    return enrich(kept_rows(base, battle, repro, generation))
 
 
 def enriched_catalog_every_generation(
@@ -89,8 +118,7 @@ def enriched_catalog_every_generation(
     equal :func:`enriched_catalog`. One plan serves all generations: the ranks are range-
     partitioned on (GEN, BMI, ID), so a large generation is split like any other run.
     """
-    renamed = renamed_catalog(joined_catalog(base, battle, repro))
-    return enrich(renamed.filter(F.col("GEN").isNotNull()), partition_by=["GEN"])
+    return enrich(kept_rows(base, battle, repro, None), partition_by=["GEN"])
 
 
 def type_count_table(kept: DataFrame) -> DataFrame:
@@ -112,15 +140,17 @@ def bmi_float32_table(kept: DataFrame) -> DataFrame:
     return kept.select(KEY, bmi_float32().alias("BMI"))
 
 
-def ranked_bmi_table(bmi_table: DataFrame) -> DataFrame:
+def ranked_bmi_table(bmi_table: DataFrame, row_id: str | None = None) -> DataFrame:
     """ID, BMI and the ordinal BMI_RANK (highest first, ties by ID, NULL BMI unranked)."""
-    return ordinal_rank(bmi_table, "BMI", KEY, "BMI_RANK").select(KEY, "BMI", "BMI_RANK")
+    ranked = ordinal_rank(bmi_table, "BMI", KEY, "BMI_RANK", row_id=row_id)
+    return ranked.select(KEY, "BMI", "BMI_RANK")
 
 
-def catalog_bmi_ordinal_rank(joined: DataFrame) -> DataFrame:
+def catalog_bmi_ordinal_rank(joined: DataFrame, row_id: str | None = None) -> DataFrame:
     """Ordinal 32-bit-height BMI rank over every joined row of all generations."""
-    bmi = joined.select(KEY, "GEN", bmi_float32().alias("BMI"))
-    return ordinal_rank(bmi, "BMI", KEY, "BMI_RANK").select(KEY, "GEN", "BMI", "BMI_RANK")
+    bmi = joined.select(KEY, "GEN", bmi_float32().alias("BMI"), *([row_id] if row_id else []))
+    ranked = ordinal_rank(bmi, "BMI", KEY, "BMI_RANK", row_id=row_id)
+    return ranked.select(KEY, "GEN", "BMI", "BMI_RANK")
 
 
 def type_group_sizes(renamed: DataFrame) -> DataFrame:
@@ -166,7 +196,8 @@ def run_bmi_float32_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_ranked_bmi_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranked_bmi_table(bmi_float32_table(_kept(spark, source_dir)))
+    kept = kept_rows(*read_slices(spark, source_dir))
+    return ranked_bmi_table(kept.select(KEY, bmi_float32().alias("BMI"), ROW_ID), row_id=ROW_ID)
 
 
 def run_enriched_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +209,19 @@ def run_enriched_catalog_every_generation(spark: SparkSession, source_dir: str)
 
 
 def run_catalog_bmi_ordinal_rank_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return catalog_bmi_ordinal_rank(joined_catalog(*read_slices(spark, source_dir)))
+    base, battle, repro = read_slices(spark, source_dir)
+    return catalog_bmi_ordinal_rank(_all_rows(base, battle, repro), row_id=ROW_ID)
+
+
+def _all_rows(base: DataFrame, battle: DataFrame, repro: DataFrame) -> DataFrame:
+    """Every joined row of all generations (NULL GEN included) with a stable ``ROW_ID``."""
+    parts = [
+        with_scan_ids(frame.filter(F.col(KEY).isNotNull()), f"__scan_{i}")
+        for i, frame in enumerate([base, battle, repro])
+    ]
+    joined = join_on_key(parts, KEY)
+    ids = [f"__scan_{i}" for i in range(3)]
+    return joined.withColumn(ROW_ID, F.struct(*ids)).drop(*ids)
 
 
 def run_type_group_sizes_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,3 +308,18 @@ FROM ({_FEATURES_SQL.format(kept=RENAMED_CATALOG_SQL)})
 TYPE_GROUP_SIZES_ALL_SQL = f"""
 SELECT ID, TYPE_1, COUNT(*) OVER (PARTITION BY TYPE_1) AS TYPE_COUNT FROM ({RENAMED_CATALOG_SQL})
 """
+
+
+def ranked_bmi_approx(
+    bmi_table: DataFrame, rel_error: float = 0.001, row_id: str | None = None
+) -> DataFrame:
+    """ID, BMI and an ordinal BMI_RANK within ``rel_error * m + 1`` of the exact rank."""
+    ranked = approximate_ordinal_rank(
+        bmi_table, "BMI", KEY, "BMI_RANK", rel_error=rel_error, row_id=row_id
+    )
+    return ranked.select(KEY, "BMI", "BMI_RANK")
+
+
+def run_ranked_bmi_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    kept = kept_rows(*read_slices(spark, source_dir))
+    return ranked_bmi_approx(kept.select(KEY, bmi_float32().alias("BMI"), ROW_ID), row_id=ROW_ID)

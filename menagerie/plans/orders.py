@@ -16,7 +16,8 @@ def _orders(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
 
 def run_orders_price_ordinal_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = _orders(spark, source_dir, "o_orderkey", "o_totalprice")
-    return ordinal_rank(orders, "o_totalprice", "o_orderkey", "price_rank")
+    # The order key is unique, so it also serves as the stable tie-breaking row id.
+    return ordinal_rank(orders, "o_totalprice", "o_orderkey", "price_rank", row_id="o_orderkey")
 
 
 def run_orders_price_competition_rank(spark: SparkSession, source_dir: str) -> DataFrame:

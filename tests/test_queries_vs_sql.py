@@ -2,7 +2,8 @@
 
 import pytest
 
-from menagerie.plans import enriched, mart
+from menagerie.plans import checks, enriched, mart, orders, reconcile, refresh
+from menagerie.streaming import refresh as streaming
 from tests.helpers import assert_same, assert_same_up_to_tied_ranks, duck
 
 CASES = [
@@ -36,10 +37,33 @@ CASES = [
         mart.run_catalog_bmi_competition_rank_all,
         mart.CATALOG_BMI_COMPETITION_RANK_ALL_SQL,
     ),
+    ("key_integrity_report", checks.run_key_integrity_report, checks.KEY_INTEGRITY_REPORT_SQL),
+    ("duplicate_id_rows", checks.run_duplicate_id_rows, checks.DUPLICATE_ID_ROWS_SQL),
+    ("unmatched_ids", checks.run_unmatched_ids, checks.UNMATCHED_IDS_SQL),
+    ("built_row_counts", checks.run_built_row_counts, checks.BUILT_ROW_COUNTS_SQL),
+    ("schema_drift_check", checks.run_schema_drift_check, checks.SCHEMA_DRIFT_CHECK_SQL),
+    ("orders_price_ordinal_rank", orders.run_orders_price_ordinal_rank, orders.ORDERS_PRICE_ORDINAL_RANK_SQL),
+    (
+        "orders_price_competition_rank",
+        orders.run_orders_price_competition_rank,
+        orders.ORDERS_PRICE_COMPETITION_RANK_SQL,
+    ),
+    ("orders_status_group_size", orders.run_orders_status_group_size, orders.ORDERS_STATUS_GROUP_SIZE_SQL),
+    ("rank_reconciliation", reconcile.run_rank_reconciliation, reconcile.RANK_RECONCILIATION_SQL),
+    ("checkpoint_roundtrip", refresh.run_checkpoint_roundtrip, refresh.CHECKPOINT_ROUNDTRIP_SQL),
+    ("raw_bootstrap_split", refresh.run_raw_bootstrap_split, refresh.RAW_BOOTSTRAP_SPLIT_SQL),
+    ("release_refresh", refresh.run_release_refresh, refresh.RELEASE_REFRESH_SQL),
+    ("hourly_catalog_refresh", refresh.run_hourly_catalog_refresh, refresh.HOURLY_CATALOG_REFRESH_SQL),
+    ("csv_publish_roundtrip", refresh.run_csv_publish_roundtrip, refresh.CSV_PUBLISH_ROUNDTRIP_SQL),
+    ("catalog_refresh_streaming", streaming.run_catalog_refresh_streaming, enriched.ENRICHED_CATALOG_SQL),
 ]
 
 
 ORDINAL_TIES = {
+    "release_refresh": ["BMI", "ID"],
+    "hourly_catalog_refresh": ["BMI", "ID"],
+    "csv_publish_roundtrip": ["BMI", "ID"],
+    "catalog_refresh_streaming": ["BMI", "ID"],
     "ranked_bmi_table": ["BMI", "ID"],
     "enriched_catalog": ["BMI", "ID"],
     "enriched_catalog_every_generation": ["GEN", "BMI", "ID"],

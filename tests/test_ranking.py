@@ -69,7 +69,43 @@ def test_ordinal_rank_ascending(rows):
     _same(got.select("v", "k", "r"), expected.select("v", "k", "r"))
 
 
-def test_rank_plan_is_range_partitioned(rows):
-    plan = ordinal_rank(rows, "v", "k", "r")._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
-    assert "python" not in plan.lower()
+def test_rank_plan_has_no_single_partition_window(rows):
+    ranked = ordinal_rank(rows, "v", "k", "r")
+    plan = ranked._jdf.queryExecution().executedPlan().toString().lower()
+    # The rows are read from the stored range cut and joined with a small broadcast table.
+    assert "singlepartition" not in plan and "window" not in plan
+    assert "broadcast" in plan and "python" not in plan
+
+
+@pytest.mark.parametrize("rel_error", [0.001, 0.05])
+def test_approximate_rank_within_bound(rows, rel_error):
+    from collections import defaultdict
+
+    from menagerie.operators.ranking import approximate_ordinal_rank
+    from tests.helpers import norm_value
+
+    exact = ordinal_rank(rows, "v", "k", "exact", num_partitions=3)
+    both = approximate_ordinal_rank(exact, "v", "k", "approx", rel_error=rel_error).collect()
+    ranked = [r for r in both if r.v is not None]
+    m = len(ranked)
+    slack = rel_error * m + 1
+    assert all(r.approx is None for r in both if r.v is None)
+    assert all(1 <= r.approx <= m for r in ranked)
+    # Rows equal in value and key may take any rank of their group: compare with its interval.
+    ties = defaultdict(list)
+    for r in ranked:
+        ties[(norm_value(r.v), r.k)].append(r.exact)
+    for r in ranked:
+        group = ties[(norm_value(r.v), r.k)]
+        assert min(group) - slack <= r.approx <= max(group) + slack
+    # A higher value never gets a rank more than the slack above that of a lower one.
+    by_value = defaultdict(list)
+    for r in ranked:
+        by_value[norm_value(r.v)].append(r)
+    ordered = sorted(by_value.values(), key=lambda g: min(x.exact for x in g))
+    highest = None
+    for group in ordered:
+        if highest is not None:
+            assert highest - min(x.approx for x in group) <= slack
+        top = max(x.approx for x in group)
+        highest = top if highest is None else max(highest, top)
