@@ -1,6 +1,8 @@
 """Attach per-key values (group sizes, ranks, offsets) back onto the rows that share the key.
 
-The keyed table is broadcast only after its row count is checked. Beyond that bound, the hottest
+The keyed table is broadcast only after its size is checked: at most ``broadcast_keys + 1`` of its
+rows are fetched, and if that is all of them they are broadcast from the driver. Beyond that
+bound, the hottest
 keys (at most ``heavy_keys`` of them, so again a proven size) are broadcast and all other keys are
 shuffle-joined. Rows of hot keys get a salt that matches nothing on the shuffled side, so they
 spread across tasks instead of landing in one; every light key holds at most 1/heavy_keys of the
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from menagerie.operators.names import as_column
 
-BROADCAST_KEYS = 100_000
+BROADCAST_KEYS = 50_000
 HEAVY_KEYS = 1_000
 SALT_BUCKETS = 256
 
@@ -52,9 +54,11 @@ def attach_by_key(
         *([as_column(weight).alias("__weight")] if weight else []),
     )
     cond = _null_safe(list(zip(keys, key_alias)))
-    if t.count() <= broadcast_keys:
-        small = t.drop("__weight") if weight else t
-        return rows.join(F.broadcast(small), cond, "left").drop(*key_alias)
+    small = t.drop("__weight") if weight else t
+    fetched = small.limit(broadcast_keys + 1).collect()
+    if len(fetched) <= broadcast_keys:
+        local = rows.sparkSession.createDataFrame(fetched, small.schema)
+        return rows.join(F.broadcast(local), cond, "left").drop(*key_alias)
     if weight is None:
         raise ValueError("a keyed table too large to broadcast needs a weight column")
 

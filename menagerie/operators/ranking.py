@@ -165,9 +165,7 @@ def competition_rank(
         null_count = F.coalesce(F.col("__nulls"), F.lit(0))
     else:
         start = F.lit(0)
-        null_count = F.lit(
-            counted.filter(v.isNull()).agg(F.sum("__n")).first()[0] or 0
-        )
+        null_count = F.lit(cut.filter(v.isNull()).agg(F.sum("__n")).first()[0] or 0)
     # Rows of a partition before this value: all its non-NULL rows for the NULL row when
     # NULLs go last, since the NULL row sorts after every value.
     preceding = F.col("__before") - start
