@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,3 +230,51 @@ def key_integrity_report(slices: Mapping[str, DataFrame], key: str) -> DataFrame
         "exact_repeat_rows",
         F.coalesce("unmatched_ids", F.lit(0)).cast("long").alias("unmatched_ids"),
     )
+
+
+def schema_change_timeline(history: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Every column change between consecutive recorded runs of each table.
+
+    Runs are ordered by run id; a run that recorded nothing is skipped, so each run is compared
+    with the latest run before it that recorded columns. Repeated rows count once. Only the
+    list of runs per table (one row per run) is windowed; the column rows are joined by key.
+    """
+    h = history.filter(F.col("table_name").isin(list(tables))).dropDuplicates(HISTORY_KEYS)
+    runs = h.groupBy("table_name", "run_id").agg(F.min("run_started_at").alias("run_started_at"))
+    ordered = Window.partitionBy("table_name").orderBy("run_id")
+    pairs = runs.withColumn("previous_run_id", F.lag("run_id").over(ordered)).filter(
+        F.col("previous_run_id").isNotNull()
+    )
+    cols = h.groupBy("table_name", "run_id", "column_name").agg(
+        F.min_by("data_type", "position").alias("data_type")
+    )
+    cur = cols.join(pairs.drop("run_started_at"), ["table_name", "run_id"]).select(
+        "table_name", "run_id", "previous_run_id", "column_name", F.col("data_type").alias("current_type")
+    )
+    old = cols.select(
+        "table_name",
+        F.col("run_id").alias("previous_run_id"),
+        "column_name",
+        F.col("data_type").alias("previous_type"),
+    ).join(pairs.select("table_name", "run_id", "previous_run_id"), ["table_name", "previous_run_id"])
+    both = cur.join(old, ["table_name", "run_id", "previous_run_id", "column_name"], "full")
+    change = (
+        F.when(F.col("previous_type").isNull(), F.lit("added"))
+        .when(F.col("current_type").isNull(), F.lit("removed"))
+        .when(F.lower("previous_type") != F.lower("current_type"), F.lit("type_changed"))
+    )
+    return (
+        both.withColumn("change", change)
+        .filter(F.col("change").isNotNull())
+        .join(pairs.select("table_name", "run_id", "run_started_at"), ["table_name", "run_id"])
+        .select(
+            "table_name",
+            "run_id",
+            "run_started_at",
+            "previous_run_id",
+            "column_name",
+            "change",
+            "previous_type",
+            "current_type",
+        )
+    )

@@ -12,6 +12,7 @@ from menagerie.operators.audit import (
     duplicate_key_rows,
     key_integrity_report,
     row_counts,
+    schema_change_timeline,
     schema_drift,
     schema_snapshot,
     unmatched_keys,
@@ -88,6 +89,12 @@ def run_schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_drift(history, current, [ENRICHED_TABLE, MART_TABLE])
 
 
+def run_schema_change_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column changes between consecutive recorded runs of both outputs in ``column_history``."""
+    history = scan_table(spark, table_path(source_dir, "column_history"))
+    return schema_change_timeline(history, [ENRICHED_TABLE, MART_TABLE])
+
+
 def run_sink_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched output's type map; the empty typed target is created with these types."""
     enriched = enriched_catalog(*read_slices(spark, source_dir))
@@ -171,3 +178,41 @@ SELECT '{ENRICHED_TABLE}' AS table_name, COUNT(*) AS row_count FROM ({GENERATION
 UNION ALL
 SELECT '{MART_TABLE}', COUNT(*) FROM ({GENERATION_ONE_MART_SOURCE_SQL})
 """
+
+
+SCHEMA_CHANGE_TIMELINE_SQL = f"""
+WITH h AS (
+  SELECT DISTINCT table_name, run_id, run_started_at, position, column_name, data_type
+  FROM column_history WHERE table_name IN ('{ENRICHED_TABLE}', '{MART_TABLE}')
+), runs AS (
+  SELECT table_name, run_id, min(run_started_at) AS run_started_at,
+         lag(run_id) OVER (PARTITION BY table_name ORDER BY run_id) AS previous_run_id
+  FROM h GROUP BY table_name, run_id
+), cols AS (
+  SELECT table_name, run_id, column_name, arg_min(data_type, position) AS data_type
+  FROM h GROUP BY table_name, run_id, column_name
+), cur AS (
+  SELECT r.table_name, r.run_id, r.previous_run_id, c.column_name, c.data_type AS current_type
+  FROM runs r JOIN cols c ON c.table_name = r.table_name AND c.run_id = r.run_id
+  WHERE r.previous_run_id IS NOT NULL
+), old AS (
+  SELECT r.table_name, r.run_id, r.previous_run_id, c.column_name, c.data_type AS previous_type
+  FROM runs r JOIN cols c ON c.table_name = r.table_name AND c.run_id = r.previous_run_id
+  WHERE r.previous_run_id IS NOT NULL
+)
+SELECT coalesce(cur.table_name, old.table_name) AS table_name,
+       coalesce(cur.run_id, old.run_id) AS run_id,
+       runs.run_started_at,
+       coalesce(cur.previous_run_id, old.previous_run_id) AS previous_run_id,
+       coalesce(cur.column_name, old.column_name) AS column_name,
+       CASE WHEN old.previous_type IS NULL THEN 'added'
+            WHEN cur.current_type IS NULL THEN 'removed'
+            ELSE 'type_changed' END AS change,
+       old.previous_type, cur.current_type
+FROM cur FULL OUTER JOIN old
+  ON cur.table_name = old.table_name AND cur.run_id = old.run_id AND cur.column_name = old.column_name
+JOIN runs ON runs.table_name = coalesce(cur.table_name, old.table_name)
+         AND runs.run_id = coalesce(cur.run_id, old.run_id)
+WHERE old.previous_type IS NULL OR cur.current_type IS NULL
+   OR lower(old.previous_type) <> lower(cur.current_type)
+"""

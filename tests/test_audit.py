@@ -91,3 +91,27 @@ def test_duplicate_and_unmatched_keys(spark):
 def test_row_counts(spark):
     got = {tuple(r) for r in row_counts({"x": spark.range(3), "y": spark.range(0)}).collect()}
     assert got == {("x", 3), ("y", 0)}
+
+
+def test_schema_change_timeline(spark):
+    from menagerie.operators.audit import schema_change_timeline
+
+    t1 = datetime(2026, 11, 22, 1, tzinfo=timezone.utc)
+    t3 = datetime(2026, 11, 22, 3, tzinfo=timezone.utc)
+    history = spark.createDataFrame(
+        [
+            # Run 3 is appended first (a late row for run 1 follows); run 2 recorded nothing.
+            ("out", 3, t3, 1, "ID", "bigint"),
+            ("out", 3, t3, 2, "RANK", "bigint"),
+            ("out", 1, t1, 1, "ID", "bigint"),
+            ("out", 1, t1, 2, "RANK", "int"),
+            ("out", 1, t1, 3, "OLD", "string"),
+            ("out", 1, t1, 3, "OLD", "string"),
+        ],
+        HISTORY_SCHEMA,
+    )
+    got = {tuple(r) for r in schema_change_timeline(history, ["out"]).collect()}
+    assert got == {
+        ("out", 3, t3.replace(tzinfo=None), 1, "RANK", "type_changed", "int", "bigint"),
+        ("out", 3, t3.replace(tzinfo=None), 1, "OLD", "removed", "string", None),
+    }

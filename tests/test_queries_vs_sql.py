@@ -42,6 +42,7 @@ CASES = [
     ("unmatched_ids", checks.run_unmatched_ids, checks.UNMATCHED_IDS_SQL),
     ("built_row_counts", checks.run_built_row_counts, checks.BUILT_ROW_COUNTS_SQL),
     ("schema_drift_check", checks.run_schema_drift_check, checks.SCHEMA_DRIFT_CHECK_SQL),
+    ("schema_change_timeline", checks.run_schema_change_timeline, checks.SCHEMA_CHANGE_TIMELINE_SQL),
     ("orders_price_ordinal_rank", orders.run_orders_price_ordinal_rank, orders.ORDERS_PRICE_ORDINAL_RANK_SQL),
     (
         "orders_price_competition_rank",

@@ -115,3 +115,19 @@ def test_parquet_checkpoint_round_trip(spark):
     assert back.schema == df.schema
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
     assert back.filter(F.col("s").isNull()).count() == 1
+
+
+def test_failed_write_keeps_published_table(spark):
+    import pytest
+
+    ns = fresh_namespace(spark, "t_fail")
+    publish_table(spark.range(10), ns, "t")
+    # Some tasks write their files before one row makes the job fail.
+    failing = spark.range(0, 1000, 1, 8).withColumn(
+        "x", F.when(F.col("id") == 999, F.raise_error(F.lit("stopped mid-write"))).otherwise(F.col("id"))
+    )
+    with pytest.raises(Exception, match="stopped mid-write"):
+        publish_table(failing, ns, "t")
+    assert spark.table(qualified(ns, "t")).count() == 10
+    publish_table(spark.range(7), ns, "t")
+    assert spark.table(qualified(ns, "t")).count() == 7
