@@ -29,7 +29,7 @@ from menagerie.plans.enriched import (
 )
 from menagerie.plans.records import next_run_id, record_run, schema_history
 from menagerie.schemas import BASE_COLUMNS, ENRICHED_TABLE, KEY, SLICE_GROUPS, SLICE_SCHEMAS
-from menagerie.session import new_run_folder, remove_run_folder
+from menagerie.session import new_run_folder, path_exists, remove_run_folder
 from menagerie.sources.checkpoint import write_parquet_checkpoint
 from menagerie.sources.csv import export_csv, read_csv
 from menagerie.sources.sinks import (
@@ -166,11 +166,13 @@ def publish_via_csv(spark: SparkSession, df: DataFrame, namespace: str, name: st
     version = create_typed_table(df, namespace, name)
     target = qualified(namespace, version)
     staging = new_run_folder(spark, "csv-staging")
-    export_csv(conform_types(df), staging)
     try:
+        export_csv(conform_types(df), staging)
         read_csv(spark, staging, spark.table(target).schema).write.insertInto(target)
     finally:
-        remove_run_folder(spark, staging)
+        # The staging folder is this run's own; it goes whether the load worked or not.
+        if path_exists(spark, staging):
+            remove_run_folder(spark, staging)
     return point_view(spark, namespace, name, version)
 
 
