@@ -23,3 +23,24 @@ def test_group_size_has_no_python_and_no_window_shuffle(spark, sf0001):
     plan = _plan(orders.run_orders_status_group_size(spark, sf0001))
     assert "BroadcastHashJoin" in plan
     assert "Window" not in plan and "Python" not in plan
+
+
+def test_mart_bmi_rank_comes_in_id_order(spark, odd_dir):
+    from menagerie.plans import mart
+
+    ids = [r.ID for r in mart.run_mart_bmi_rank(spark, odd_dir).collect()]
+    assert ids == sorted(ids)
+
+
+def test_ranks_do_not_depend_on_partition_count(spark, sf0001):
+    from tests.helpers import spark_rows
+
+    results = []
+    for n in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            results.append(spark_rows(enriched.run_catalog_bmi_ordinal_rank_all(spark, sf0001)))
+            results.append(spark_rows(orders.run_orders_price_competition_rank(spark, sf0001)))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[2] and results[1] == results[3]
