@@ -22,6 +22,7 @@ from menagerie.functions.features import ceil_div, ratio_to_square_f32, row_sum
 from menagerie.operators.grouping import group_size
 from menagerie.operators.ranking import approximate_ordinal_rank, ordinal_rank
 from menagerie.operators.relational import filter_equals, join_on_key, rename_columns
+from menagerie.operators.skew import skew_join
 from menagerie.schemas import ENRICHED_COLUMNS, KEY, RENAMED_STATS, RENAMES
 from menagerie.sources.checkpoint import ROW_ID
 from menagerie.sources.tables import read_slices
@@ -79,13 +80,20 @@ def kept_rows(
     """
     gen = F.col("GEN")
     kept_base = base.filter(gen.isNotNull() if generation is None else gen == F.lit(generation))
+    return renamed_catalog(_joined_with_ids(kept_base, battle, repro))
+
+
+def _joined_with_ids(base: DataFrame, battle: DataFrame, repro: DataFrame) -> DataFrame:
+    """The slice join with a stable ``ROW_ID``; hot IDs are split rather than sent to one task."""
     parts = [
         with_scan_ids(frame.filter(F.col(KEY).isNotNull()), f"__scan_{i}")
-        for i, frame in enumerate([kept_base, battle, repro])
+        for i, frame in enumerate([base, battle, repro])
     ]
-    joined = renamed_catalog(join_on_key(parts, KEY))
+    first = skew_join(parts[0], parts[1], KEY, "__scan_0", "__scan_1")
+    first = first.withColumn("__pair", F.struct("__scan_0", "__scan_1"))
+    joined = skew_join(first, parts[2], KEY, "__pair", "__scan_2")
     ids = [f"__scan_{i}" for i in range(3)]
-    return joined.withColumn(ROW_ID, F.struct(*ids)).drop(*ids)
+    return joined.withColumn(ROW_ID, F.struct(*ids)).drop(*ids, "__pair")
 
 
 def enrich(kept: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -215,13 +223,7 @@ def run_catalog_bmi_ordinal_rank_all(spark: SparkSession, source_dir: str) -> Da
 
 def _all_rows(base: DataFrame, battle: DataFrame, repro: DataFrame) -> DataFrame:
     """Every joined row of all generations (NULL GEN included) with a stable ``ROW_ID``."""
-    parts = [
-        with_scan_ids(frame.filter(F.col(KEY).isNotNull()), f"__scan_{i}")
-        for i, frame in enumerate([base, battle, repro])
-    ]
-    joined = join_on_key(parts, KEY)
-    ids = [f"__scan_{i}" for i in range(3)]
-    return joined.withColumn(ROW_ID, F.struct(*ids)).drop(*ids)
+    return _joined_with_ids(base, battle, repro)
 
 
 def run_type_group_sizes_all(spark: SparkSession, source_dir: str) -> DataFrame:
