@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from menagerie.operators.audit import HISTORY_KEYS, HISTORY_SCHEMA, row_counts, schema_snapshot
+from menagerie.operators.audit import HISTORY_KEYS, HISTORY_SCHEMA, schema_snapshot
 from menagerie.sources.sinks import append_once, qualified, table_exists
 
 HISTORY_TABLE = "column_history"
@@ -59,11 +59,12 @@ def record_run(
     published: DataFrame,
     run_id: int,
     run_started_at: datetime,
-) -> None:
-    """Append the published table's schema snapshot and row count for this run, once."""
+) -> int:
+    """Append the published table's schema snapshot and row count for this run, once; return
+    the row count."""
     snapshot = schema_snapshot(spark, {table: published.schema}, run_id, run_started_at)
     append_once(snapshot, namespace, HISTORY_TABLE, HISTORY_KEYS, HISTORY_SCHEMA)
-    counts = row_counts({table: published}).select(
-        "table_name", F.lit(int(run_id)).cast("long").alias("run_id"), "row_count"
-    )
+    count = published.count()
+    counts = spark.createDataFrame([(table, int(run_id), count)], COUNT_LOG_SCHEMA)
     append_once(counts, namespace, COUNTS_TABLE, ["table_name", "run_id"], COUNT_LOG_SCHEMA)
+    return count

@@ -108,8 +108,7 @@ def hourly_refresh(
     published = point_view(spark, namespace, ENRICHED_TABLE, version)
 
     step("record")
-    record_run(spark, namespace, ENRICHED_TABLE, published, rid, started)
-    count = spark.table(qualified(namespace, ENRICHED_TABLE)).count()
+    count = record_run(spark, namespace, ENRICHED_TABLE, published, rid, started)
     drift_log = spark.table(qualified(namespace, DRIFT_TABLE)).filter(F.col("run_id") == rid)
     return RefreshResult(published, drift_log.drop("run_id"), rid, count)
 

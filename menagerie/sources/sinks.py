@@ -86,10 +86,12 @@ def append_once(
     spark = df.sparkSession
     target = qualified(namespace, name)
     if not table_exists(spark, namespace, name):
-        spark.createDataFrame([], schema).write.format("parquet").saveAsTable(target)
-    existing = spark.table(target).select(*keys).distinct()
-    fresh = df.join(existing, keys, "left_anti").select(*[quoted(c) for c in df.columns])
-    fresh.coalesce(1).write.insertInto(target)
+        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet")
+    if spark.table(target).inputFiles():
+        existing = spark.table(target).select(*keys).distinct()
+        df = df.join(existing, keys, "left_anti").select(*[quoted(c) for c in df.columns])
+    df.coalesce(1).write.insertInto(target)
 
 
 def conform_types(df: DataFrame) -> DataFrame:
