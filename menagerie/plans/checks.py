@@ -27,7 +27,9 @@ from menagerie.schemas import (
     MART_TABLE,
     SLICE_SCHEMAS,
 )
-from menagerie.sources.sinks import create_typed_table, fresh_namespace
+from menagerie.operators.audit import HISTORY_KEYS, HISTORY_SCHEMA
+from menagerie.plans.records import HISTORY_TABLE
+from menagerie.sources.sinks import append_once, create_typed_table, fresh_namespace, qualified
 from menagerie.sources.tables import read_slices, scan_table, table_path
 
 SLICE_FLAGS = {"creature_base": "in_base", "creature_battle": "in_battle", "creature_repro": "in_repro"}
@@ -72,9 +74,14 @@ def run_schema_snapshot(
     run_id: int = DEFAULT_RUN_ID,
     run_started_at: datetime = DEFAULT_RUN_STARTED_AT,
 ) -> DataFrame:
-    """The current run's schema snapshot of both outputs, taken from the built frames."""
+    """The current run's schema snapshot of both outputs, taken from the built frames, appended
+    once to ``column_history`` in a new namespace; returns the appended rows."""
     outputs = built_outputs(spark, source_dir)
-    return schema_snapshot(spark, {n: df.schema for n, df in outputs.items()}, run_id, run_started_at)
+    snapshot = schema_snapshot(spark, {n: df.schema for n, df in outputs.items()}, run_id, run_started_at)
+    namespace = fresh_namespace(spark, "schema_snapshot")
+    append_once(snapshot, namespace, HISTORY_TABLE, HISTORY_KEYS, HISTORY_SCHEMA)
+    history = spark.table(qualified(namespace, HISTORY_TABLE))
+    return history.filter(history.run_id == int(run_id))
 
 
 def run_schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,3 +44,17 @@ def test_ranks_do_not_depend_on_partition_count(spark, sf0001):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[2] and results[1] == results[3]
+
+
+def test_schema_snapshot_job_appends_once(spark, sf0001):
+    from menagerie.plans import checks
+    from menagerie.schemas import ENRICHED_COLUMNS, MART_COLUMNS
+
+    rows = checks.run_schema_snapshot(spark, sf0001, run_id=7).collect()
+    assert len(rows) == len(ENRICHED_COLUMNS) + len(MART_COLUMNS)
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append((r.position, r.column_name))
+    assert [c for _, c in sorted(by_table["catalog_enriched"])] == ENRICHED_COLUMNS
+    assert [c for _, c in sorted(by_table["catalog_mart"])] == MART_COLUMNS
+    assert {r.run_id for r in rows} == {7}
