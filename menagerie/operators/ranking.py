@@ -203,7 +203,9 @@ def approximate_ordinal_rank(
     slack = rel_error * m + 1
     # The middle rank of a piece of n rows is at most floor(n / 2) from any rank in the piece.
     largest = 2 * int(slack) + 1
-    pieces = max(1, -(-total // largest))
+    # Enough pieces for the bound, and at least as many as the input has partitions, so no
+    # piece outgrows a task however loose the bound is.
+    pieces = max(1, -(-total // largest), _pieces(base, None))
     order = [_value_order(value, descending), F.asc_nulls_last(as_column(key)), F.asc(as_column(rid))]
     cut = base.repartitionByRange(pieces, *order).withColumn("__piece", F.spark_partition_id())
     cut = reliable_checkpoint(cut)

@@ -33,6 +33,17 @@ def _hot_keys(df: DataFrame, key: str, hot_rows: int, limit: int) -> DataFrame:
     return counts.filter(F.col("__hn") > hot_rows).orderBy(F.desc("__hn")).limit(limit)
 
 
+def hot_key_counts(
+    frames: list[DataFrame], key: str, hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS
+) -> list[dict]:
+    """Per frame, its keys holding more than ``hot_rows`` rows (at most ``max_hot_keys``)."""
+    return [dict(map(tuple, _hot_keys(f, key, hot_rows, max_hot_keys).collect())) for f in frames]
+
+
+def needs_check(frames: list[DataFrame], check_bytes: int = CHECK_BYTES) -> bool:
+    return max(estimated_bytes(f) for f in frames) >= check_bytes
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -40,6 +51,7 @@ def skew_join(
     left_id: str,
     right_id: str,
     *,
+    hot: dict | None = None,
     check_bytes: int = CHECK_BYTES,
     hot_rows: int = HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
@@ -48,17 +60,21 @@ def skew_join(
     """``left.join(right, key)`` (inner, one key column) with hot keys split.
 
     ``left_id`` and ``right_id`` name stable columns (same value on every recomputation) used as
-    salts, so a retried task sends each row to the same group.
+    salts, so a retried task sends each row to the same group. ``hot`` maps hot keys to their
+    ``{"left": rows, "right": rows}`` counts when the caller already knows them; otherwise they
+    are found here (only for inputs Catalyst estimates above ``check_bytes``).
     """
-    if max(estimated_bytes(left), estimated_bytes(right)) < check_bytes:
-        return left.join(right, key)
-    spark = left.sparkSession
-    hot = {}
-    for side, frame in (("left", left), ("right", right)):
-        for k, n in _hot_keys(frame, key, hot_rows, max_hot_keys).collect():
-            hot.setdefault(k, {"left": 0, "right": 0})[side] = n
+    if hot is None:
+        if not needs_check([left, right], check_bytes):
+            return left.join(right, key)
+        hot = {}
+        counts = hot_key_counts([left, right], key, hot_rows, max_hot_keys)
+        for side, found in zip(("left", "right"), counts):
+            for k, n in found.items():
+                hot.setdefault(k, {"left": 0, "right": 0})[side] = n
     if not hot:
         return left.join(right, key)
+    spark = left.sparkSession
     key_type = left.schema[key].dataType.simpleString()
     # For each hot key, split the side holding more of its rows; copy the other side's rows.
     plan = spark.createDataFrame(

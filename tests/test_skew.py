@@ -38,8 +38,10 @@ def test_enriched_catalog_with_every_repeated_id_split(spark, odd_dir, monkeypat
     from menagerie.plans import enriched
     from tests.helpers import assert_same_up_to_tied_ranks, duck
 
-    defaults = dict(skew.skew_join.__kwdefaults__)
-    defaults.update(check_bytes=0, hot_rows=1, salt_buckets=5)
+    # Check every input and treat every ID on more than one row as hot.
+    monkeypatch.setattr(skew.needs_check, "__defaults__", (0,))
+    monkeypatch.setattr(skew.hot_key_counts, "__defaults__", (1, skew.MAX_HOT_KEYS))
+    defaults = dict(skew.skew_join.__kwdefaults__, salt_buckets=5)
     monkeypatch.setattr(skew.skew_join, "__kwdefaults__", defaults)
     result = enriched.run_enriched_catalog(spark, odd_dir)
     assert_same_up_to_tied_ranks(result, duck(odd_dir), enriched.ENRICHED_CATALOG_SQL, "BMI_RANK", ["BMI", "ID"])
