@@ -52,6 +52,7 @@ def sql_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
 def write_version(df: DataFrame, namespace: str, name: str, tag: str | None = None) -> str:
     """Write ``df`` as a new version table and return its name; nothing reads it yet."""
     version = f"{name}__v{tag or ''}{new_token()}"
+    ensure_namespace(df.sparkSession, namespace)
     df.write.mode("errorifexists").format("parquet").saveAsTable(qualified(namespace, version))
     return version
 
@@ -85,6 +86,7 @@ def append_once(
     """
     spark = df.sparkSession
     target = qualified(namespace, name)
+    ensure_namespace(spark, namespace)
     if not table_exists(spark, namespace, name):
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet")
