@@ -58,3 +58,16 @@ def test_schema_snapshot_job_appends_once(spark, sf0001):
     assert [c for _, c in sorted(by_table["catalog_enriched"])] == ENRICHED_COLUMNS
     assert [c for _, c in sorted(by_table["catalog_mart"])] == MART_COLUMNS
     assert {r.run_id for r in rows} == {7}
+
+
+def test_mart_views_push_filter_and_prune_columns(spark, sf0001):
+    from menagerie.plans import mart
+    from menagerie.sources.tables import read_slices
+
+    layers = mart.build_mart_features(spark, *read_slices(spark, sf0001))
+    plan = _plan(layers.frames["features"])
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    base_scan = [s for s in scans if "creature_base" in s][0]
+    battle_scan = [s for s in scans if "creature_battle" in s][0]
+    assert "EqualTo(GEN,1)" in base_scan
+    assert "DARK_WEAKNESS" not in battle_scan and "STEEL_WEAKNESS" not in battle_scan
