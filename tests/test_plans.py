@@ -71,3 +71,17 @@ def test_mart_views_push_filter_and_prune_columns(spark, sf0001):
     battle_scan = [s for s in scans if "creature_battle" in s][0]
     assert "EqualTo(GEN,1)" in base_scan
     assert "DARK_WEAKNESS" not in battle_scan and "STEEL_WEAKNESS" not in battle_scan
+
+
+def test_hourly_refresh_drift_matches_drift_check(spark, odd_dir):
+    from menagerie.plans import checks
+    from menagerie.plans.refresh import hourly_refresh
+    from menagerie.sources.sinks import fresh_namespace
+    from menagerie.sources.tables import read_slices, scan_table, table_path
+
+    prior = scan_table(spark, table_path(odd_dir, "column_history"))
+    result = hourly_refresh(spark, *read_slices(spark, odd_dir), fresh_namespace(spark, "t_drift"), prior_history=prior)
+    expected = checks.run_schema_drift_check(spark, odd_dir).filter("table_name = 'catalog_enriched'")
+    assert {tuple(r) for r in result.drift.collect()} == {tuple(r) for r in expected.collect()}
+    last = prior.agg({"run_id": "max"}).first()[0]
+    assert result.run_id == last + 1
