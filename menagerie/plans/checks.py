@@ -44,14 +44,17 @@ def slices(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def run_key_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row, NULL-key, distinct, repeated, copy and unmatched counts per slice."""
     return key_integrity_report(slices(spark, source_dir), KEY)
 
 
 def run_duplicate_id_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ID on more than one row of a slice, with its distinct rows."""
     return duplicate_key_rows(slices(spark, source_dir), KEY)
 
 
 def run_unmatched_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """IDs present in some slices but not all, with presence flags."""
     return unmatched_keys(slices(spark, source_dir), KEY, SLICE_FLAGS)
 
 
@@ -65,6 +68,7 @@ def built_outputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def run_built_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the enriched catalog and the mart over the current slices."""
     return row_counts(built_outputs(spark, source_dir))
 
 

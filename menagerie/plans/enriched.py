@@ -185,47 +185,58 @@ def _kept(spark: SparkSession, source_dir: str, generation: int = 1) -> DataFram
 
 
 def run_joined_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three slices of a folder joined on ID, all generations."""
     return joined_catalog(*read_slices(spark, source_dir))
 
 
 def run_renamed_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The joined catalog with the four awkward names replaced in place."""
     return renamed_catalog(joined_catalog(*read_slices(spark, source_dir)))
 
 
 def run_generation_one_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The renamed catalog's generation-1 rows."""
     return _kept(spark, source_dir)
 
 
 def run_type_count_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ID and TYPE_COUNT for each generation-1 row."""
     return type_count_table(_kept(spark, source_dir))
 
 
 def run_base_stats_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ID and BASE_STATS for each generation-1 row."""
     return base_stats_table(_kept(spark, source_dir))
 
 
 def run_egg_hatch_time_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ID and EGG_HATCH_TIME for each generation-1 row."""
     return egg_hatch_time_table(_kept(spark, source_dir))
 
 
 def run_bmi_float32_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ID and the 32-bit-height BMI for each generation-1 row."""
     return bmi_float32_table(_kept(spark, source_dir))
 
 
 def run_ranked_bmi_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ID, BMI and the exact ordinal BMI rank of the generation-1 rows."""
     kept = kept_rows(*read_slices(spark, source_dir))
     return ranked_bmi_table(kept.select(KEY, bmi_float32().alias("BMI"), ROW_ID), row_id=ROW_ID)
 
 
 def run_enriched_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 47-column enriched generation-1 catalog of a folder's slices."""
     return enriched_catalog(*read_slices(spark, source_dir))
 
 
 def run_enriched_catalog_every_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched catalog of every generation, ranked within each."""
     return enriched_catalog_every_generation(*read_slices(spark, source_dir))
 
 
 def run_catalog_bmi_ordinal_rank_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordinal 32-bit BMI rank over every joined row of all generations."""
     base, battle, repro = read_slices(spark, source_dir)
     return catalog_bmi_ordinal_rank(_all_rows(base, battle, repro), row_id=ROW_ID)
 
@@ -236,6 +247,7 @@ def _all_rows(base: DataFrame, battle: DataFrame, repro: DataFrame) -> DataFrame
 
 
 def run_type_group_sizes_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary-type group sizes over every renamed row of all generations."""
     return type_group_sizes(renamed_catalog(joined_catalog(*read_slices(spark, source_dir))))
 
 
@@ -332,5 +344,6 @@ def ranked_bmi_approx(
 
 
 def run_ranked_bmi_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate ordinal BMI rank of the generation-1 rows (error at most 0.001*m + 1)."""
     kept = kept_rows(*read_slices(spark, source_dir))
     return ranked_bmi_approx(kept.select(KEY, bmi_float32().alias("BMI"), ROW_ID), row_id=ROW_ID)

@@ -234,30 +234,37 @@ def _features(spark: SparkSession, source_dir: str) -> MartLayers:
 
 
 def run_staged_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged base slice view (eleven fixed columns)."""
     return _source(spark, source_dir).frames["staged_base"]
 
 
 def run_staged_battle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged battle slice view (26 columns, no dark or steel weakness)."""
     return _source(spark, source_dir).frames["staged_battle"]
 
 
 def run_staged_repro(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staged reproduction slice view (five fixed columns)."""
     return _source(spark, source_dir).frames["staged_repro"]
 
 
 def run_joined_catalog_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The view joining the three staged slices, 40 named columns."""
     return _source(spark, source_dir).frames["joined"]
 
 
 def run_generation_one_mart_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The renamed, generation-1 view the mart features read."""
     return _features(spark, source_dir).frames["filtered"]
 
 
 def run_mart_bmi_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart's double-precision BMI view (ID, BMI)."""
     return _features(spark, source_dir).frames["bmi"]
 
 
 def run_mart_bmi_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart's competition BMI rank view, in ID order."""
     return _layers(spark, source_dir).frames["bmi_rank"]
 
 
@@ -268,10 +275,12 @@ def run_catalog_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_catalog_mart_every_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart of every generation, ranked within each (not published)."""
     return _layers(spark, source_dir, generation=None).mart
 
 
 def run_catalog_bmi_competition_rank_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Competition BMI rank over every SQL-joined row of all generations."""
     return catalog_bmi_competition_rank(spark, *read_slices(spark, source_dir))
 
 

@@ -15,17 +15,20 @@ def _orders(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
 
 
 def run_orders_price_ordinal_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order ranked by total price, highest first, distinct ranks."""
     orders = _orders(spark, source_dir, "o_orderkey", "o_totalprice")
     # The order key is unique, so it also serves as the stable tie-breaking row id.
     return ordinal_rank(orders, "o_totalprice", "o_orderkey", "price_rank", row_id="o_orderkey")
 
 
 def run_orders_price_competition_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order competition-ranked by total price, NULL first."""
     orders = _orders(spark, source_dir, "o_orderkey", "o_totalprice")
     return competition_rank(orders, "o_totalprice", "price_rank", nulls="first")
 
 
 def run_orders_status_group_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with the number of orders sharing its status."""
     orders = _orders(spark, source_dir, "o_orderkey", "o_orderstatus")
     return group_size(orders, "o_orderstatus", "status_count")
 

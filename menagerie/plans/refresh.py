@@ -135,6 +135,7 @@ def bootstrap_split(raw: DataFrame, namespace: str) -> dict[str, DataFrame]:
 
 
 def run_raw_bootstrap_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split a folder's wide download into slice tables; return the base slice."""
     tables = bootstrap_split(read_raw(spark, source_dir), fresh_namespace(spark, "bootstrap"))
     return tables["creature_base"]
 
@@ -150,6 +151,7 @@ def release_refresh(spark: SparkSession, raw: DataFrame, namespace: str) -> Data
 
 
 def run_release_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split a folder's wide download and publish the enriched catalog built on it."""
     return release_refresh(spark, read_raw(spark, source_dir), fresh_namespace(spark, "release"))
 
 
@@ -176,6 +178,7 @@ def publish_via_csv(spark: SparkSession, df: DataFrame, namespace: str, name: st
 
 
 def run_csv_publish_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the enriched catalog through CSV and return the loaded target."""
     enriched = enriched_catalog(*read_slices(spark, source_dir))
     return publish_via_csv(spark, enriched, fresh_namespace(spark, "csv_publish"), ENRICHED_TABLE)
 
