@@ -12,20 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.llm.sql_words import shingles
-from menagerie.llm.storage import stored
+from menagerie.llm.storage import broadcast_if_small, stored
 from menagerie.sources.tables import scan_table, table_path
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.75
 #: Smallest hashes kept of an item. An item held at 75 % misses all of them with a chance of 0.25^16.
 MIN_HASHES = 16
-#: Hashes or ids up to this many (16 MB) are sent to all tasks; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if its counted rows are few."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = SHINGLE_WORDS, contained: float = CONTAINED) -> DataFrame:
@@ -47,10 +40,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = SHIN
 
     runs = documents.select("doc_id", F.explode(shingles(F.col("text"), size)).alias("shingle"))
     runs = runs.filter(F.col("shingle") <= F.lit(highest).cast("bigint"))
-    met = stored(runs.join(_small(keys), "shingle").select("doc_id", "item_id").distinct(), "benchmark-candidates")
+    met = stored(runs.join(broadcast_if_small(keys), "shingle").select("doc_id", "item_id").distinct(), "benchmark-candidates")
 
     ids = stored(met.select(F.col("doc_id").alias("met_id")).distinct(), "benchmark-documents")
-    picked = documents.select("doc_id", "text").join(_small(ids), F.col("doc_id").eqNullSafe(F.col("met_id")), "left_semi")
+    picked = documents.select("doc_id", "text").join(broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("met_id")), "left_semi")
     picked = picked.select(F.col("doc_id").alias("of_id"), shingles(F.col("text"), size).alias("held"))
     both = met.join(picked, F.col("doc_id").eqNullSafe(F.col("of_id"))).join(items.withColumnRenamed("item_id", "of_item"), F.col("item_id").eqNullSafe(F.col("of_item")))
     found = both.select("doc_id", "item_id", F.size("shingles").alias("n"), F.explode(F.array_intersect("shingles", "held")).alias("shingle")).distinct()
@@ -61,7 +54,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = SHIN
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     leaks = stored(benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "benchmark-leaks")
-    return documents.join(_small(leaks), F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    return documents.join(broadcast_if_small(leaks), F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
 
 
 def run_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from menagerie.llm.components import connected_components
-from menagerie.llm.storage import stored
+from menagerie.llm.storage import broadcast_if_small, stored
 from menagerie.llm.words import mix, pieces, shingle_hashes, span_hashes, text_bytes, word_spans
 from menagerie.sources.tables import scan_table, table_path
 
@@ -29,8 +29,6 @@ SMALL_SET_CELLS = 4096
 #: Sets with more shingles than this many per cell are thinned by hash, alike for all sets of a band.
 PER_CELL = 2
 BITS = 128
-#: Ids up to this many (16 MB) are sent to all tasks to pick texts; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 
 SKETCH_SCHEMA = (
     "doc_id bigint, set_id bigint, n_shingles bigint, "
@@ -142,8 +140,7 @@ def _may_be_similar(a: str, b: str, percent: int):
 def _verified(pairs: DataFrame, documents: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
     """Of the pairs (a, b: set ids), those whose shingle sets have the similarity."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(owners, "set_id"), "near-duplicate-texts")
-    few = wanted.count() <= BROADCAST_IDS
-    picked = documents.join(F.broadcast(wanted) if few else wanted, "doc_id")
+    picked = documents.join(broadcast_if_small(wanted), "doc_id")
     sets = picked.select("set_id", "text").mapInArrow(_set_batches(size), "set_id bigint, shingles array<bigint>")
     sets = stored(sets, "near-duplicate-sets")
     both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")

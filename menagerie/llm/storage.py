@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from menagerie.session import new_run_folder
 
@@ -16,3 +17,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of short rows, marked for broadcast if it has at most ``most_rows`` rows.
+
+    Larger tables are joined as Spark sees fit, by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= most_rows else table
