@@ -28,11 +28,14 @@ CELLS = 48
 SMALL_SET_CELLS = 4096
 #: Sets with more shingles than this many per cell are thinned by hash, alike for all sets of a band.
 PER_CELL = 2
-BITS = 128
+#: Bits of a sketch, and the shingles that flip them at most. Up to that many, no set is thinned.
+BITS = 1024
+BIT_SHINGLES = 512
+SKETCH = [f"bits{i}" for i in range(BITS // 64)]
 
 SKETCH_SCHEMA = (
     "doc_id bigint, set_id bigint, n_shingles bigint, "
-    "bands array<struct<cells: array<bigint>, bits0: bigint, bits1: bigint, n_bits: int>>"
+    "bands array<struct<level: int, cells: array<bigint>, bits: array<bigint>, n_bits: int>>"
 )
 
 
@@ -81,16 +84,15 @@ def _sketches(shingles: np.ndarray, begin: np.ndarray, percent: int):
         owner = group // SMALL_SET_CELLS
         name = (group % SMALL_SET_CELLS + SMALL_SET_CELLS * level[owner]).astype(np.uint64)
         keys = mix(parity ^ mix(name))
-        bit_taken = used[text] & (share < rate[text] / 3)
-        bit_taken |= used[text] & (rate[text] >= 1.0)
-        chosen = mix(spread[bit_taken] + np.uint64(2))
-        place = chosen & np.uint64(BITS - 1)
-        half, bits = _xor_by(np.uint64(1) << (place & np.uint64(63)), text[bit_taken] * 2 + (place >> np.uint64(6)).astype(np.int64))
-        sketch = np.zeros(2 * len(n), dtype=np.uint64)
-        sketch[half] = bits
+        bit_rate = np.minimum(1.0, BIT_SHINGLES / 2.0 ** (level + 1))
+        bit_taken = used[text] & (share < bit_rate[text])
+        place = mix(spread[bit_taken] + np.uint64(2)) & np.uint64(BITS - 1)
+        part, bits = _xor_by(np.uint64(1) << (place & np.uint64(63)), text[bit_taken] * len(SKETCH) + (place >> np.uint64(6)).astype(np.int64))
+        sketch = np.zeros(len(SKETCH) * len(n), dtype=np.uint64)
+        sketch[part] = bits
         n_bits = np.bincount(text[bit_taken], minlength=len(n))
         ends = np.searchsorted(owner, np.arange(len(n) + 1))
-        yield used, keys.view(np.int64), ends, sketch.view(np.int64).reshape(-1, 2), np.where(rate >= 1.0, n_bits, -n_bits)
+        yield used, level, keys.view(np.int64), ends, sketch.view(np.int64).reshape(len(n), -1), np.where(bit_rate >= 1.0, n_bits, -n_bits)
 
 
 def _sketch_batches(size: int, percent: int):
@@ -102,10 +104,10 @@ def _sketch_batches(size: int, percent: int):
             total = np.concatenate(([np.uint64(0)], np.cumsum(padded[:-1], dtype=np.uint64)))
             set_id = mix(total[begin[1:]] - total[begin[:-1]] + n.astype(np.uint64)).view(np.int64)
             bands: list[list] = [[] for _ in n]
-            for used, keys, ends, sketch, n_bits in _sketches(shingles, begin, percent):
+            for used, level, keys, ends, sketch, n_bits in _sketches(shingles, begin, percent):
                 for i in np.flatnonzero(used):
-                    bands[i].append({"cells": keys[ends[i] : ends[i + 1]], "bits0": sketch[i, 0], "bits1": sketch[i, 1], "n_bits": n_bits[i]})
-            kind = pa.list_(pa.struct([("cells", pa.list_(pa.int64())), ("bits0", pa.int64()), ("bits1", pa.int64()), ("n_bits", pa.int32())]))
+                    bands[i].append({"level": level[i], "cells": keys[ends[i] : ends[i + 1]], "bits": sketch[i], "n_bits": n_bits[i]})
+            kind = pa.list_(pa.struct([("level", pa.int32()), ("cells", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())), ("n_bits", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(set_id), pa.array(n.astype(np.int64)), pa.array(bands, type=kind)],
                 names=["doc_id", "set_id", "n_shingles", "bands"],
@@ -131,7 +133,7 @@ def _may_be_similar(a: str, b: str, percent: int):
     their sizes. That bound is exact for sets that were not thinned (n_bits > 0). For thinned ones it holds
     on average, so five standard deviations are added.
     """
-    distance = F.bit_count(F.col(f"{a}bits0").bitwiseXOR(F.col(f"{b}bits0"))) + F.bit_count(F.col(f"{a}bits1").bitwiseXOR(F.col(f"{b}bits1")))
+    distance = sum((F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in SKETCH), F.lit(0))
     most = (F.abs(f"{a}n_bits") + F.abs(f"{b}n_bits")) * ((100 - percent) / (100 + percent))
     slack = F.when(F.col(f"{a}n_bits") < 0, 5 * F.sqrt(most) + 2).otherwise(0)
     return distance <= most + slack + 1e-9
@@ -170,21 +172,27 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     owners = stored(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "near-duplicate-classes")
 
     one_each = filled.join(owners, ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"])
-    cells = one_each.select("set_id", F.explode("bands").alias("s")).select("set_id", "s.bits0", "s.bits1", "s.n_bits", F.explode("s.cells").alias("cell"))
+    bands = one_each.select("set_id", "doc_id", F.explode("bands").alias("band"))
+    sketch = bands.select("set_id", "band.level", "band.n_bits", *[F.get("band.bits", F.lit(i)).alias(c) for i, c in enumerate(SKETCH)])
+    sketch = stored(sketch, "near-duplicate-bits")
+    of = lambda side: sketch.select(*[F.col(c).alias(c if c == "level" else side + c) for c in sketch.columns])
+    cells = bands.select("set_id", "doc_id", "band.level", F.explode("band.cells").alias("cell"))
     same_cell = Window.partitionBy("cell")
-    leader = F.min(F.struct(F.xxhash64("set_id").alias("order"), "set_id", "bits0", "bits1", "n_bits")).over(same_cell)
-    met = cells.withColumn("leader", leader).withColumn("members", F.count("*").over(same_cell)).filter("members > 1")
-    met = stored(met.select("cell", "set_id", "bits0", "bits1", "n_bits", F.col("leader.set_id").alias("l_set_id"), F.col("leader.bits0").alias("l_bits0"), F.col("leader.bits1").alias("l_bits1"), F.col("leader.n_bits").alias("l_n_bits")), "near-duplicate-cells")
-
-    pairs = met.filter(F.col("set_id") != F.col("l_set_id")).filter(_may_be_similar("", "l_", percent))
-    pairs = stored(pairs.select(F.least("set_id", "l_set_id").alias("a"), F.greatest("set_id", "l_set_id").alias("b")).distinct(), "near-duplicate-pairs")
+    # The smallest id is most often the original, which is closer to its copies than they are to each other.
+    leader = F.min(F.struct("doc_id", "set_id")).over(same_cell)
+    met = cells.withColumn("leader", leader["set_id"]).withColumn("members", F.count("*").over(same_cell)).filter("members > 1")
+    met = stored(met.select("cell", "level", "set_id", "leader"), "near-duplicate-cells")
+
+    pairs = met.filter("set_id != leader").select("level", F.least("set_id", "leader").alias("a_set_id"), F.greatest("set_id", "leader").alias("b_set_id")).distinct()
+    pairs = pairs.join(of("a_"), ["level", "a_set_id"]).join(of("b_"), ["level", "b_set_id"]).filter(_may_be_similar("a_", "b_", percent))
+    pairs = stored(pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct(), "near-duplicate-pairs")
     links = stored(_verified(pairs, documents, owners, size, percent), "near-duplicate-links")
     parts = stored(connected_components(links), "near-duplicate-parts")
 
-    apart = met.select("cell", "set_id", "bits0", "bits1", "n_bits").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
+    apart = met.select("cell", "level", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     apart = apart.withColumn("component", F.coalesce("component", "set_id"))
     mixed = apart.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("cell")
-    apart = stored(apart.join(mixed, "cell", "left_semi"), "near-duplicate-apart")
+    apart = stored(apart.join(mixed, "cell", "left_semi").join(sketch, ["level", "set_id"]).drop("level"), "near-duplicate-apart")
     left = apart.select("cell", *[F.col(c).alias(f"a_{c}") for c in apart.columns if c != "cell"])
     right = apart.select("cell", *[F.col(c).alias(f"b_{c}") for c in apart.columns if c != "cell"])
     close = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_component") != F.col("b_component")) & _may_be_similar("a_", "b_", percent)
