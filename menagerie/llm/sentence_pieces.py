@@ -24,6 +24,7 @@ LONGEST_WORD = 64
 #: The weight of a single byte's token, against at least 1/33,000 for a piece.
 BYTE_WEIGHT = 1e-7
 SLOTS = 1 << 19
+CHANCES = 1 << 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -154,12 +155,13 @@ def _lattice(vocabulary: Pieces, data: np.ndarray, begins: np.ndarray, ends: np.
             if not len(word):
                 break
     end = np.concatenate(found_end)
-    order = np.argsort(end)
+    order = np.argsort(end, kind="stable")
     end, at, token, part = end[order], np.concatenate(found_at)[order], np.concatenate(found_token)[order], np.concatenate(found_part)[order]
     head = np.searchsorted(end, np.arange(len(total) + 1))
-    chance = np.cumsum(part / total[end])
-    chance -= np.concatenate(([0.0], chance))[head[end]]
-    chance[head[1:][head[1:] > head[:-1]] - 1] = 2.0  # the last piece of a place takes what is left
+    # Whole numbers, so that the sums do not depend on the other words of the batch.
+    chance = np.cumsum(np.rint(part / total[end] * CHANCES).astype(np.int64))
+    chance -= np.concatenate(([0], chance))[head[end]]
+    chance[head[1:][head[1:] > head[:-1]] - 1] = CHANCES  # the last piece of a place takes what is left
     return head, chance, at, token, level
 
 
@@ -187,7 +189,7 @@ def sampled_tokens(vocabulary: Pieces, texts: pa.Array, keys: np.ndarray) -> tup
     counts, drawn, step = np.zeros(len(kind), dtype=np.int64), [], 0
     while len(who):
         step += 1
-        u = (mix(seed[who] + np.uint64(step)) >> np.uint64(11)).astype(np.float64) / 2.0**53
+        u = (mix(seed[who] + np.uint64(step)) >> np.uint64(32)).astype(np.int64)
         piece = head[at]
         left = np.flatnonzero(chance[piece] <= u)
         while len(left):
