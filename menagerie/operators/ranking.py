@@ -32,10 +32,12 @@ def _value_order(value: str, descending: bool) -> Column:
     return F.desc_nulls_last(v) if descending else F.asc_nulls_last(v)
 
 
-def _pieces(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return max(1, int(num_partitions))
-    return max(1, df.rdd.getNumPartitions())
+def _range_cut(df: DataFrame, num_partitions: int | None, order: list[Column]) -> DataFrame:
+    """``df`` in pieces along ``order``; without a number Spark sizes them by what it shuffles.
+
+    Asking the frame for its partition count instead would run every shuffle below it once more.
+    """
+    return df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
 
 
 def _stable(df: DataFrame, row_id: str | None) -> tuple[DataFrame, str, bool]:
@@ -55,9 +57,9 @@ def _piece_offsets(cut: DataFrame, weight: Column | None = None) -> DataFrame:
     return cut.sparkSession.createDataFrame(rows, "__piece int, __offset long, __size long")
 
 
-def _positions(rows: DataFrame, order: list[Column], pieces: int) -> DataFrame:
+def _positions(rows: DataFrame, order: list[Column], pieces: int | None) -> DataFrame:
     """Add ``__before``: how many rows sort strictly before this one in the total ``order``."""
-    cut = rows.repartitionByRange(pieces, *order).sortWithinPartitions(*order)
+    cut = _range_cut(rows, pieces, order).sortWithinPartitions(*order)
     cut = cut.withColumn("__piece", F.spark_partition_id()).withColumn(
         "__local", F.monotonically_increasing_id() - F.shiftleft(F.col("__piece").cast("long"), 33)
     )
@@ -100,7 +102,7 @@ def ordinal_rank(
         F.asc(as_column(rid)),
     ]
     # NULL values sort after every value of their partition, so they shift no rank.
-    placed = _positions(base, order, _pieces(base, num_partitions))
+    placed = _positions(base, order, num_partitions)
     if parts:
         starts = placed.groupBy(*[as_column(p) for p in parts]).agg(
             F.min("__before").alias("__start"), F.count(F.lit(1)).alias("__weight_n")
@@ -144,7 +146,7 @@ def competition_rank(
     counted = df.groupBy(*pcols, v).agg(F.count(F.lit(1)).alias("__n"))
     # One row per (partition, value), NULL value last in its partition; stored once.
     order = [*[F.asc_nulls_first(p) for p in pcols], _value_order(value, descending)]
-    cut = counted.repartitionByRange(_pieces(counted, num_partitions), *order)
+    cut = _range_cut(counted, num_partitions, order)
     cut = reliable_checkpoint(cut.withColumn("__piece", F.spark_partition_id()))
     earlier_in_piece = (
         Window.partitionBy("__piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -203,9 +205,10 @@ def approximate_ordinal_rank(
     slack = rel_error * m + 1
     # The middle rank of a piece of n rows is at most floor(n / 2) from any rank in the piece.
     largest = 2 * int(slack) + 1
-    # Enough pieces for the bound, and at least as many as the input has partitions, so no
-    # piece outgrows a task however loose the bound is.
-    pieces = max(1, -(-total // largest), _pieces(base, None))
+    # Enough pieces for the bound, and at least as many as a shuffle has, so no piece outgrows a
+    # task however loose the bound is.
+    shuffles = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = max(1, -(-total // largest), shuffles)
     order = [_value_order(value, descending), F.asc_nulls_last(as_column(key)), F.asc(as_column(rid))]
     cut = base.repartitionByRange(pieces, *order).withColumn("__piece", F.spark_partition_id())
     cut = reliable_checkpoint(cut)

@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Read-side stand-in for an unquoted empty field; only a value equal to it would be misread.
-NULL_MARKER = "\ue000"
+from menagerie.session import new_token
+
+
+def _null_marker() -> str:
+    """A stand-in for an unquoted empty field, new for each read, so that no value equals it."""
+    return f"null-{new_token()}"
+
 
 _COMMON = {
     "header": True,
@@ -30,17 +35,20 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, null_marker: str = NULL_MARKER
+    spark: SparkSession, path: str, schema: T.StructType, by_position: bool = True
 ) -> DataFrame:
-    """Read CSV files with a header using a declared schema; a line that does not fit fails."""
+    """Read CSV files with a header using a declared schema; a line that does not fit fails.
+
+    Columns are taken by position; without ``by_position`` a header with other names fails too.
+    """
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
-        .option("nullValue", null_marker)
+        .option("nullValue", _null_marker())
         .option("emptyValue", "")
-        .option("enforceSchema", True)
+        .option("enforceSchema", by_position)
         .csv(path)
     )
 
@@ -52,12 +60,12 @@ def load_raw(spark: SparkSession, path: str, schema: T.StructType | None = None)
     types are inferred (slower: an extra pass, and inference can guess wrong).
     """
     if schema is not None:
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, by_position=False)
     return (
         spark.read.options(**_COMMON)
         .option("multiLine", True)
         .option("inferSchema", True)
-        .option("nullValue", NULL_MARKER)
+        .option("nullValue", _null_marker())
         .option("emptyValue", "")
         .csv(path)
     )

@@ -13,14 +13,23 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def require_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail if the files at ``path`` lack a declared column, which a scan would read as all NULL."""
+    held = set(spark.read.parquet(path).columns)
+    missing = [name for name in schema.names if name not in held]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+
 def scan_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Every row of a Parquet table, read with ``schema`` when one is declared.
 
     A declared schema fixes names and types instead of trusting the files; Catalyst still
-    prunes columns and pushes filters into the scan.
+    prunes columns and pushes filters into the scan. A declared column that the files lack is an error.
     """
     reader = spark.read
     if schema is not None:
+        require_columns(spark, path, schema)
         reader = reader.schema(schema)
     return reader.parquet(path)
 

@@ -21,7 +21,7 @@ from menagerie.plans.enriched import enriched_catalog
 from menagerie.schemas import ENRICHED_TABLE, SLICE_SCHEMAS
 from menagerie.session import is_directory, new_run_folder
 from menagerie.sources.sinks import fresh_namespace, publish_table
-from menagerie.sources.tables import table_path
+from menagerie.sources.tables import require_columns, table_path
 
 
 def land_slice_streams(
@@ -36,23 +36,25 @@ def land_slice_streams(
     ``sources`` maps slice names to file or folder paths. ``state_root`` holds the landed rows
     and the stream checkpoints; reuse it across runs to continue where the last run stopped.
     """
-    landed = {}
     for name, schema in SLICE_SCHEMAS.items():
-        target = f"{state_root.rstrip('/')}/landed/{name}"
+        require_columns(spark, sources[name], schema)
+    root, queries = state_root.rstrip("/"), []
+    for name, schema in SLICE_SCHEMAS.items():
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        query = (
+        queries.append(
             reader.parquet(sources[name])
             .writeStream.format("parquet")
-            .option("path", target)
-            .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoints/{name}")
+            .option("path", f"{root}/landed/{name}")
+            .option("checkpointLocation", f"{root}/checkpoints/{name}")
             .trigger(availableNow=True)
             .queryName(f"land_{name}")
             .start()
         )
+    for query in queries:  # all three land at the same time
         query.awaitTermination()
-        landed[name] = spark.read.schema(schema).parquet(target)
+    landed = {n: spark.read.schema(s).parquet(f"{root}/landed/{n}") for n, s in SLICE_SCHEMAS.items()}
     return landed
 
 
@@ -89,5 +91,4 @@ def run_catalog_refresh_streaming(spark: SparkSession, source_dir: str) -> DataF
         sources,
         new_run_folder(spark, "catalog-stream"),
         fresh_namespace(spark, "streaming"),
-        max_files_per_trigger=1,
     )
