@@ -230,7 +230,7 @@ def encoded(documents: DataFrame, model_file: str) -> DataFrame:
     vocabulary = Pieces(model_file)
 
     def run(batches):
-        for batch in pieces(batches, size=3_000_000, rows=2048):
+        for batch in pieces(batches, size=1_500_000, rows=2048):
             tokens, first, lossless = sampled_tokens(vocabulary, batch.column("text"), np.asarray(batch.column("seed"), dtype=np.int64))
             lists = pa.ListArray.from_arrays(pa.array(first, type=pa.int32()), pa.array(tokens))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(first)), pa.array(lossless)], names=["doc_id", "tokens", "n_tokens", "lossless"])
