@@ -3,6 +3,7 @@ row counts of the built tables, and the sink type map of the enriched output."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,13 @@ def run_unmatched_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return unmatched_keys(slices(spark, source_dir), KEY, SLICE_FLAGS)
 
 
-def built_outputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The two outputs a refresh builds, over the current slices (not published)."""
-    base, battle, repro = read_slices(spark, source_dir)
+def without_rows(frames: Iterable[DataFrame]) -> list[DataFrame]:
+    """The frames with their columns only: enough to know the schema of what is built from them."""
+    return [frame.limit(0) for frame in frames]
+
+
+def built_outputs(spark: SparkSession, base: DataFrame, battle: DataFrame, repro: DataFrame) -> dict[str, DataFrame]:
+    """The two outputs a refresh builds from the slices (not published)."""
     return {
         ENRICHED_TABLE: enriched_catalog(base, battle, repro),
         MART_TABLE: catalog_mart(spark, base, battle, repro),
@@ -69,7 +74,7 @@ def built_outputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def run_built_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the enriched catalog and the mart over the current slices."""
-    return row_counts(built_outputs(spark, source_dir))
+    return row_counts(built_outputs(spark, *read_slices(spark, source_dir)))
 
 
 def run_schema_snapshot(
@@ -80,7 +85,7 @@ def run_schema_snapshot(
 ) -> DataFrame:
     """The current run's schema snapshot of both outputs, taken from the built frames, appended
     once to ``column_history`` in a new namespace; returns the appended rows."""
-    outputs = built_outputs(spark, source_dir)
+    outputs = built_outputs(spark, *without_rows(read_slices(spark, source_dir)))
     snapshot = schema_snapshot(spark, {n: df.schema for n, df in outputs.items()}, run_id, run_started_at)
     namespace = fresh_namespace(spark, "schema_snapshot")
     append_once(snapshot, namespace, HISTORY_TABLE, HISTORY_KEYS, HISTORY_SCHEMA)
@@ -108,7 +113,7 @@ def run_schema_change_timeline(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_sink_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched output's type map; the empty typed target is created with these types."""
-    enriched = enriched_catalog(*read_slices(spark, source_dir))
+    enriched = enriched_catalog(*without_rows(read_slices(spark, source_dir)))
     create_typed_table(enriched, fresh_namespace(spark, "sink_schema"), ENRICHED_TABLE)
     return sink_type_table(spark, enriched)
 

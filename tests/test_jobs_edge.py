@@ -70,3 +70,21 @@ def test_mart_zero_height_fails_and_publishes_nothing(spark):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         publish_mart(spark, build_mart(spark, *_slices(spark, zero)), ns)
     assert not spark.catalog.tableExists(f"{ns}.catalog_mart")
+
+
+def test_sink_schema_maps_every_column_and_creates_an_empty_target(spark, sf0001):
+    from menagerie.plans.checks import run_sink_schema
+    from menagerie.schemas import ENRICHED_COLUMNS, ENRICHED_TABLE
+
+    earlier = {d.name for d in spark.catalog.listDatabases()}
+    assert run_sink_schema(spark, sf0001).count() == len(ENRICHED_COLUMNS) == 47
+    (made,) = {d.name for d in spark.catalog.listDatabases()} - earlier
+    (target,) = [t.name for t in spark.catalog.listTables(made) if t.name.startswith(ENRICHED_TABLE)]
+    assert spark.table(f"{made}.{target}").columns == ENRICHED_COLUMNS
+    assert spark.table(f"{made}.{target}").isEmpty()
+
+
+def test_schema_snapshot_holds_both_outputs(spark, sf0001):
+    from menagerie.plans.checks import run_schema_snapshot
+
+    assert run_schema_snapshot(spark, sf0001).count() == 91
