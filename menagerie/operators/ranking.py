@@ -179,6 +179,17 @@ def competition_rank(
     return attach_by_key(df, table, [*parts, value], weight="__n", row_id=row_id)
 
 
+def _cut_place(cuts: Column, value: Column, n_cuts: int) -> Column:
+    """Where ``value`` stands among sorted cuts: 2i between two cuts, 2i + 1 if it equals cut i."""
+    steps = [1 << i for i in reversed(range((n_cuts + 1).bit_length()))]
+    below = F.aggregate(  # a binary search for the number of smaller cuts
+        F.array(*map(F.lit, steps)),
+        F.lit(0),
+        lambda low, step: F.when(F.get(cuts, low + step - 1) < value, low + step).otherwise(low),
+    )
+    return F.aggregate(F.array(below), F.lit(0), lambda _, i: 2 * i + F.when(F.get(cuts, i) == value, 1).otherwise(0))
+
+
 def approximate_ordinal_rank(
     df: DataFrame,
     value: str,
@@ -189,37 +200,52 @@ def approximate_ordinal_rank(
     descending: bool = True,
     row_id: str | None = None,
 ) -> DataFrame:
-    """Ordinal rank within ``rel_error * m + 1`` of the exact one, without sorting the rows.
+    """Ordinal rank within ``rel_error * m + 1`` of the exact one, without sorting or shuffling the rows.
 
-    The non-NULL rows (m of them) are range-cut on (value, key, row id) into pieces of at most
-    ``2 * floor(rel_error * m + 1) + 1`` rows, counted exactly; every row of a piece gets the piece's
-    middle rank. A row's exact rank lies inside its piece, so the error is at most half a piece,
-    and a higher value never ranks below a lower one. Only the piece sizes (a bounded table)
-    travel to the driver. Should sampling ever produce a larger piece, the exact rank is used.
+    A quantile sketch of the m non-NULL values gives cut points. Rows are counted between and on the
+    cuts, and each row gets the middle rank of its bucket. A value with too many rows for one bucket is
+    cut again by ``key``, ascending. Rows equal in both may stand in any order: they are dealt evenly over
+    their ranks by a hash of the row id. ``value`` and ``key`` must be numbers. The driver gets a few
+    counts for each cut, so their number depends on ``rel_error`` alone.
     """
     if not 0 < rel_error < 1:
         raise ValueError("rel_error must be in (0, 1)")
-    base, rid, added = _stable(df, row_id)
-    v = as_column(value)
-    total, m = base.agg(F.count(F.lit(1)), F.count(v)).first()
-    slack = rel_error * m + 1
-    # The middle rank of a piece of n rows is at most floor(n / 2) from any rank in the piece.
-    largest = 2 * int(slack) + 1
-    # Enough pieces for the bound, and at least as many as a shuffle has, so no piece outgrows a
-    # task however loose the bound is.
-    shuffles = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = max(1, -(-total // largest), shuffles)
-    order = [_value_order(value, descending), F.asc_nulls_last(as_column(key)), F.asc(as_column(rid))]
-    cut = base.repartitionByRange(pieces, *order).withColumn("__piece", F.spark_partition_id())
-    cut = reliable_checkpoint(cut)
-    offsets = _piece_offsets(cut.filter(v.isNotNull()))
-    sizes = [r["__size"] for r in offsets.select("__size").collect()]
-    if sizes and max(sizes) > largest:
-        exact = ordinal_rank(cut.drop("__piece"), value, key, out, descending=descending, row_id=rid)
-        return exact.drop(rid) if added else exact
-    middle = offsets.select("__piece", (F.col("__offset") + (F.col("__size") + 1) / 2).cast("long").alias("__mid"))
-    ranked = cut.join(F.broadcast(middle), "__piece", "left").withColumn(
-        out, F.when(v.isNotNull(), F.col("__mid")).cast("long")
-    )
-    ranked = ranked.drop("__piece", "__mid")
+    # Three passes read the rows, so they are stored once.
+    base, rid, added = (reliable_checkpoint(df), row_id, False) if row_id else _stable(df, None)
+    n_cuts = int(1 / rel_error) + 1
+    shares, accuracy = [i / n_cuts for i in range(n_cuts + 1)], 4 * n_cuts
+    v = as_column(value).cast("double")
+    m, cuts = base.agg(F.count(v), F.percentile_approx(F.when(~F.isnan(v), v), shares, accuracy)).first()
+    most = 2 * int(rel_error * m + 1) + 1  # a middle rank is at most half a bucket from any rank in it
+    cut_points = F.array(*map(F.lit, cuts or [])).cast("array<double>")
+    # NaN is above all cuts, the last of which is the largest number, so it has a bucket of its own.
+    placed = base.withColumn("__bucket", F.when(v.isNotNull(), _cut_place(cut_points, v, n_cuts)))
+
+    sizes = placed.filter(v.isNotNull()).groupBy("__bucket").count().collect()
+    single = [b for b, n in sizes if n > most and (b % 2 or b >= 2 * len(cuts or []))]
+    k = as_column(key)
+    if single:
+        by_key = placed.filter(F.col("__bucket").isin(single)).groupBy(F.col("__bucket").alias("__of"))
+        by_key = by_key.agg(F.percentile_approx(k, shares, accuracy).alias("all_cuts"), F.count(F.lit(1)).alias("n"))
+        # Fewer cuts for fewer rows: all buckets together get about twice as many as there are shares.
+        every = F.floor(F.lit(m) / F.col("n"))
+        by_key = by_key.select("__of", F.filter("all_cuts", lambda _, i: i % every == 0).alias("__cuts"))
+        placed = placed.join(F.broadcast(by_key), F.col("__bucket") == F.col("__of"), "left")
+        last = F.lit(2 * n_cuts + 4)  # NULL keys come last
+        place = F.when(k.isNull(), last).otherwise(_cut_place(F.col("__cuts"), k, n_cuts))
+        placed = placed.withColumn("__part", F.when(F.col("__of").isNotNull(), place).otherwise(0)).drop("__of", "__cuts")
+    else:
+        placed = placed.withColumn("__part", F.lit(0))
+
+    counts = placed.filter(v.isNotNull()).groupBy("__bucket", "__part").count().collect()
+    rows, before = [], 0
+    for bucket, part, n in sorted(counts, key=lambda c: (-c[0] if descending else c[0], c[1])):
+        rows.append((bucket, part, before, n))
+        before += n
+    offsets = df.sparkSession.createDataFrame(rows, "__b int, __p int, __offset long, __size long")
+    here = (F.col("__bucket") == F.col("__b")) & (F.col("__part") == F.col("__p"))
+    evenly = F.floor(F.pmod(F.xxhash64(as_column(rid)), F.lit(1 << 20)) / (1 << 20) * F.col("__size"))
+    inside = F.when(F.col("__size") > most, evenly).otherwise(F.floor(F.col("__size") / 2))
+    ranked = placed.join(F.broadcast(offsets), here, "left").withColumn(out, (F.col("__offset") + inside + 1).cast("long"))
+    ranked = ranked.drop("__bucket", "__part", "__b", "__p", "__offset", "__size")
     return ranked.drop(rid) if added else ranked

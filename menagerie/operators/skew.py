@@ -1,93 +1,66 @@
-"""Inner equi-joins that split hot keys instead of sending them to one task.
+"""Inner equi-joins of several tables that split hot keys instead of sending them to one task.
 
-A shuffle join sends every row of one key to one task, so a key holding a third of a table
-stalls the whole join. Here the hottest keys (at most ``max_hot_keys``, found from per-key counts
-aggregated map-side) are split: for each, the side with more rows is salted by a stable row id
-into ``salt_buckets`` groups and the other side's rows of that key are copied once per salt.
-Every other key joins as usual (salt 0). The output is exactly the plain inner join.
-
-The check for hot keys costs one aggregation, so it only runs when Catalyst estimates an input
-above ``check_bytes``; small inputs join directly (and are usually broadcast anyway).
+A shuffle join sends every row of one key to one task, so a key holding a third of a table stalls
+the whole join. Rows are therefore counted per key first (only the key columns are read, and counts
+are summed map-side). The rows of a hot key are dealt over as many salts as its joined rows need:
+the table with most of its rows is split, and the other tables' rows of that key are copied once per
+salt. All other keys join as usual. The output is exactly the plain inner join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.operators.names import as_column
+from menagerie.operators.relational import join_on_key
 
-CHECK_BYTES = 1 << 30
+#: Joined rows of one key that a task may get.
 HOT_ROWS = 1_000_000
-MAX_HOT_KEYS = 1_000
-SALT_BUCKETS = 64
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (metadata only, no job)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _hot_keys(df: DataFrame, key: str, hot_rows: int, limit: int) -> DataFrame:
-    counts = df.groupBy(as_column(key).alias("__hk")).agg(F.count(F.lit(1)).alias("__hn"))
-    return counts.filter(F.col("__hn") > hot_rows).orderBy(F.desc("__hn")).limit(limit)
-
-
-def hot_key_counts(
-    frames: list[DataFrame], key: str, hot_rows: int = HOT_ROWS, max_hot_keys: int = MAX_HOT_KEYS
-) -> list[dict]:
-    """Per frame, its keys holding more than ``hot_rows`` rows (at most ``max_hot_keys``)."""
-    return [dict(map(tuple, _hot_keys(f, key, hot_rows, max_hot_keys).collect())) for f in frames]
-
-
-def needs_check(frames: list[DataFrame], check_bytes: int = CHECK_BYTES) -> bool:
-    return max(estimated_bytes(f) for f in frames) >= check_bytes
+#: The keys with most joined rows are looked at, so many of them. Each other key has less than this
+#: fraction of all joined rows, so it can't stall the join.
+MOST_HOT_KEYS = 100_000
+
+
+def _hot_keys(frames: Sequence[DataFrame], key: str, hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` joined rows: __hot_key, __salts and __split (the table to split)."""
+    rows = [f.select(as_column(key).alias("__hot_key"), F.lit(i).alias("table")) for i, f in enumerate(frames)]
+    tables = range(len(frames))
+    counts = reduce(DataFrame.unionAll, rows).filter("__hot_key IS NOT NULL").groupBy("__hot_key")
+    counts = counts.agg(*[F.count_if(F.col("table") == i).alias(f"n{i}") for i in tables])
+    # A key that one table lacks still meets in the joins before that table's.
+    joined = reduce(lambda a, b: a * b, [F.greatest(F.col(f"n{i}"), F.lit(1)).cast("double") for i in tables])
+    most = F.greatest(*[F.col(f"n{i}") for i in tables])
+    counts = counts.withColumn("joined", joined).filter(F.col("joined") > hot_rows)
+    return counts.orderBy(F.desc("joined")).limit(MOST_HOT_KEYS).select(
+        "__hot_key",
+        F.least(F.ceil(F.col("joined") / hot_rows), most).cast("int").alias("__salts"),
+        (F.array_position(F.array(*[F.col(f"n{i}") for i in tables]), most) - 1).cast("int").alias("__split"),
+    )
 
 
-def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_id: str,
-    right_id: str,
-    *,
-    hot: dict | None = None,
-    check_bytes: int = CHECK_BYTES,
-    hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """``left.join(right, key)`` (inner, one key column) with hot keys split.
+def skew_join(frames: Sequence[DataFrame], key: str, *, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``join_on_key(frames, key)`` (inner) with hot keys split.
 
-    ``left_id`` and ``right_id`` name stable columns (same value on every recomputation) used as
-    salts, so a retried task sends each row to the same group. ``hot`` maps hot keys to their
-    ``{"left": rows, "right": rows}`` counts when the caller already knows them; otherwise they
-    are found here (only for inputs Catalyst estimates above ``check_bytes``).
+    Rows of a split table are dealt by their place in the scan, so the frames should come straight from
+    files (filters and projections are fine): a repeated task then sends each row to the same salt.
     """
-    if hot is None:
-        if not needs_check([left, right], check_bytes):
-            return left.join(right, key)
-        hot = {}
-        counts = hot_key_counts([left, right], key, hot_rows, max_hot_keys)
-        for side, found in zip(("left", "right"), counts):
-            for k, n in found.items():
-                hot.setdefault(k, {"left": 0, "right": 0})[side] = n
-    if not hot:
-        return left.join(right, key)
-    spark = left.sparkSession
-    key_type = left.schema[key].dataType.simpleString()
-    # For each hot key, split the side holding more of its rows; copy the other side's rows.
-    plan = spark.createDataFrame(
-        [(k, c["left"] >= c["right"]) for k, c in hot.items()], f"__hk {key_type}, __split_left boolean"
-    )
-    every_salt = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-
-    def salted(frame: DataFrame, row_id: str, split_when: bool) -> DataFrame:
-        tagged = frame.join(F.broadcast(plan), as_column(key) == F.col("__hk"), "left")
-        split = F.col("__split_left") == F.lit(split_when)
-        salt = F.when(split, F.array(F.pmod(F.xxhash64(as_column(row_id)), F.lit(salt_buckets))))
-        salt = salt.when(F.col("__hk").isNotNull(), every_salt).otherwise(F.array(F.lit(0)))
-        return tagged.withColumn("__salt", F.explode(salt)).drop("__hk", "__split_left")
-
-    joined = salted(left, left_id, True).join(salted(right, right_id, False), [key, "__salt"])
-    return joined.drop("__salt")
+    found = _hot_keys(frames, key, hot_rows).collect()  # at most MOST_HOT_KEYS short rows
+    if not found:
+        return join_on_key(frames, key)
+    hot = frames[0].sparkSession.createDataFrame(found, f"__hot_key {frames[0].schema[key].dataType.simpleString()}, __salts int, __split int")
+
+    def salted(frame: DataFrame, table: int) -> DataFrame:
+        numbered = frame.withColumn("__place", F.monotonically_increasing_id())
+        tagged = numbered.join(F.broadcast(hot), as_column(key) == F.col("__hot_key"), "left")
+        own = F.array(F.pmod("__place", F.col("__salts")).cast("int"))
+        every = F.sequence(F.lit(0), F.col("__salts") - 1)
+        salts = F.when(F.col("__salts").isNull(), F.array(F.lit(0))).when(F.col("__split") == table, own).otherwise(every)
+        salted_key = F.struct(as_column(key).alias("key"), F.col("__salt").alias("salt"))
+        tagged = tagged.withColumn("__salt", F.explode(salts)).filter(as_column(key).isNotNull()).withColumn("__salted_key", salted_key)
+        return tagged.drop("__place", "__hot_key", "__salts", "__split", "__salt", *([key] if table else []))
+
+    return join_on_key([salted(f, i) for i, f in enumerate(frames)], "__salted_key").drop("__salted_key")

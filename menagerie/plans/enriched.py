@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 from menagerie.functions.features import ceil_div, ratio_to_square_f32, row_sum
 from menagerie.operators.grouping import group_size
 from menagerie.operators.ranking import approximate_ordinal_rank, ordinal_rank
-from menagerie.operators.relational import filter_equals, join_on_key, rename_columns
-from menagerie.operators.skew import hot_key_counts, needs_check, skew_join
+from menagerie.operators.relational import filter_equals, rename_columns
+from menagerie.operators.skew import skew_join
 from menagerie.schemas import ENRICHED_COLUMNS, KEY, RENAMED_STATS, RENAMES
 from menagerie.sources.checkpoint import ROW_ID
 from menagerie.sources.tables import read_slices
 
 
 def joined_catalog(base: DataFrame, battle: DataFrame, repro: DataFrame) -> DataFrame:
-    """The three slices inner-joined on non-NULL ``ID``: one ``ID``, then all other columns."""
-    return join_on_key([base, battle, repro], KEY)
+    """The three slices inner-joined on non-NULL ``ID``: one ``ID``, then all other columns.
+
+    Hot IDs are split rather than sent to one task."""
+    return skew_join([base, battle, repro], KEY)
 
 
 def renamed_catalog(joined: DataFrame) -> DataFrame:
@@ -89,20 +91,8 @@ def _joined_with_ids(base: DataFrame, battle: DataFrame, repro: DataFrame) -> Da
         with_scan_ids(frame.filter(F.col(KEY).isNotNull()), f"__scan_{i}")
         for i, frame in enumerate([base, battle, repro])
     ]
-    hot_first = hot_second = None
-    if needs_check(parts):
-        # Per-ID counts of each slice, found once on the scans; an ID's joined rows after the
-        # first join number a*b, so the second join needs no count over the first join's output.
-        a, b, c = hot_key_counts(parts, KEY)
-        hot_first = {k: {"left": a.get(k, 0), "right": b.get(k, 0)} for k in {*a, *b}}
-        hot_second = {
-            k: {"left": a.get(k, 1) * b.get(k, 1), "right": c.get(k, 0)} for k in {*a, *b, *c}
-        }
-    first = skew_join(parts[0], parts[1], KEY, "__scan_0", "__scan_1", hot=hot_first)
-    first = first.withColumn("__pair", F.struct("__scan_0", "__scan_1"))
-    joined = skew_join(first, parts[2], KEY, "__pair", "__scan_2", hot=hot_second)
     ids = [f"__scan_{i}" for i in range(3)]
-    return joined.withColumn(ROW_ID, F.struct(*ids)).drop(*ids, "__pair")
+    return skew_join(parts, KEY).withColumn(ROW_ID, F.struct(*ids)).drop(*ids)
 
 
 def enrich(kept: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -4,14 +4,14 @@ Layers, each published as a session view that the next one reads by name:
 
 1. ``staged_base``, ``staged_battle``, ``staged_repro``: fixed column lists (the battle slice
    without dark and steel weakness);
-2. ``joined``: the staged slices inner-joined on ``ID`` with ``ON`` conditions, 40 columns;
+2. ``joined``: the staged slices inner-joined on ``ID``, 40 columns;
 3. ``renamed`` and ``filtered``: four columns renamed in place, one generation kept;
 4. ``features``: double-precision BMI (a zero height fails the build), hatch time, total stats;
 5. ``bmi`` and ``bmi_ranked``: the competition BMI rank, highest first, NULL first;
 6. ``bmi_rank``: ``ID, BMI, BMI_RANK`` in ID order; ``mart``: the 44 published columns.
 
-The rank is the one layer written with the DataFrame API: ``RANK() OVER (ORDER BY BMI)`` has no
-partition and would run in one task, so it uses the distributed competition rank instead.
+Two layers are written with the DataFrame API. The join splits hot IDs. ``RANK() OVER (ORDER BY BMI)``
+has no partition and would run in one task, so the distributed competition rank takes its place.
 The mart is then published as a table, fully replaced, with its row count and schema recorded.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menagerie.operators.names import quoted
 from menagerie.operators.ranking import competition_rank
+from menagerie.operators.skew import skew_join
 from menagerie.schemas import (
     BASE_COLUMNS,
     KEY,
@@ -42,13 +43,6 @@ from menagerie.sources.tables import read_slices
 
 STAGE_MODEL = "SELECT {columns} FROM {source}"
 
-JOIN_MODEL = """
-SELECT {base_columns}, {battle_columns}, {repro_columns}
-FROM {staged_base} AS b
-INNER JOIN {staged_battle} AS t ON b.ID = t.ID
-INNER JOIN {staged_repro} AS r ON b.ID = r.ID
-"""
-
 RENAME_MODEL = "SELECT {columns} FROM {joined}"
 
 FILTER_MODEL = "SELECT * FROM {renamed} WHERE {condition}"
@@ -73,9 +67,8 @@ BMI_RANK_MODEL = "SELECT ID, BMI, BMI_RANK FROM {ranked} ORDER BY ID ASC NULLS L
 MART_MODEL = "SELECT {columns} FROM {ranked}"
 
 
-def _list(columns: list[str], alias: str | None = None) -> str:
-    prefix = f"{alias}." if alias else ""
-    return ", ".join(prefix + quoted(c) for c in columns)
+def _list(columns: list[str]) -> str:
+    return ", ".join(quoted(c) for c in columns)
 
 
 @dataclass
@@ -116,20 +109,9 @@ def build_mart_source(
     }
     for name, (columns, source) in stages.items():
         _view(spark, layers, prefix, name, STAGE_MODEL.format(columns=_list(columns), source=v[source]))
-    _view(
-        spark,
-        layers,
-        prefix,
-        "joined",
-        JOIN_MODEL.format(
-            base_columns=_list([KEY, *BASE_COLUMNS], "b"),
-            battle_columns=_list(MART_BATTLE_COLUMNS, "t"),
-            repro_columns=_list(REPRO_COLUMNS, "r"),
-            staged_base=v["staged_base"],
-            staged_battle=v["staged_battle"],
-            staged_repro=v["staged_repro"],
-        ),
-    )
+    joined = skew_join([layers.frames[name] for name in stages], KEY)
+    layers.views["joined"] = prefix + "joined"
+    layers.frames["joined"] = materialize_view(joined, prefix + "joined")
     renamed_cols = ", ".join(
         f"{quoted(c)} AS {quoted(RENAMES[c])}" if c in RENAMES else quoted(c)
         for c in [KEY, *BASE_COLUMNS, *MART_BATTLE_COLUMNS, *REPRO_COLUMNS]

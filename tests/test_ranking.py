@@ -109,3 +109,23 @@ def test_approximate_rank_within_bound(rows, rel_error):
             assert highest - min(x.approx for x in group) <= slack
         top = max(x.approx for x in group)
         highest = top if highest is None else max(highest, top)
+
+
+def test_approximate_rank_of_a_million_rows_with_hot_values(spark):
+    from pyspark.sql import functions as F
+
+    from menagerie.operators.ranking import approximate_ordinal_rank
+
+    # Made-up values: a third of the rows share one value, a tenth are infinite, a few NaN or NULL.
+    i = F.col("id")
+    v = F.when(i % 3 == 0, 20.0).when(i % 10 == 1, float("inf")).when(i % 1000 == 2, float("nan"))
+    v = v.when(i % 1000 == 5, None).otherwise((i * 7919 % 1_000_003) / 1000)
+    rows = spark.range(1_000_000).select(i.alias("k"), v.alias("v"))
+    exact = ordinal_rank(rows, "v", "k", "exact")
+    both = approximate_ordinal_rank(exact, "v", "k", "approx")
+    m, worst, low, high, missing = both.agg(
+        F.count("v"), F.max(F.abs(F.col("exact") - F.col("approx"))), F.min("approx"), F.max("approx"),
+        F.count_if(F.col("approx").isNull() != F.col("v").isNull()),
+    ).first()
+    assert worst <= 0.001 * m + 1
+    assert (1 <= low, high <= m, missing) == (True, True, 0)
