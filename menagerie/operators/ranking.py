@@ -14,8 +14,11 @@ equal values, even a value or a group of copies holding a third of all rows.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -190,6 +193,18 @@ def _cut_place(cuts: Column, value: Column, n_cuts: int) -> Column:
     return F.aggregate(F.array(below), F.lit(0), lambda _, i: 2 * i + F.when(F.get(cuts, i) == value, 1).otherwise(0))
 
 
+def _buckets(cuts: Sequence[float]) -> tuple[list[float], set[int]]:
+    """Bucket borders from cut points, and the buckets that hold a single value.
+
+    Each cut, each infinity and NaN (after the last border) has a bucket of its own.
+    """
+    largest = sys.float_info.max
+    points = {c + 0.0 for c in cuts} | {-largest, largest}  # -0.0 as 0.0
+    borders = sorted({-math.inf, math.inf} | points | {math.nextafter(p, math.inf) for p in points})
+    n = len(borders) - 1
+    return borders, {0, n - 1, n} | {i for i in range(n) if math.nextafter(borders[i], math.inf) == borders[i + 1]}
+
+
 def approximate_ordinal_rank(
     df: DataFrame,
     value: str,
@@ -217,12 +232,14 @@ def approximate_ordinal_rank(
     v = as_column(value).cast("double")
     m, cuts = base.agg(F.count(v), F.percentile_approx(F.when(~F.isnan(v), v), shares, accuracy)).first()
     most = 2 * int(rel_error * m + 1) + 1  # a middle rank is at most half a bucket from any rank in it
-    cut_points = F.array(*map(F.lit, cuts or [])).cast("array<double>")
-    # NaN is above all cuts, the last of which is the largest number, so it has a bucket of its own.
-    placed = base.withColumn("__bucket", F.when(v.isNotNull(), _cut_place(cut_points, v, n_cuts)))
-
-    sizes = placed.filter(v.isNotNull()).groupBy("__bucket").count().collect()
-    single = [b for b, n in sizes if n > most and (b % 2 or b >= 2 * len(cuts or []))]
+    borders, one_value = _buckets(cuts or [])
+    number = F.when(v == 0, 0.0).otherwise(v)  # -0.0 as 0.0
+    bucketizer = Bucketizer(splits=borders, inputCol="__number", outputCol="__bucket", handleInvalid="keep")
+    placed = bucketizer.transform(base.withColumn("__number", number)).drop("__number")
+    placed = placed.withColumn("__bucket", F.when(v.isNotNull(), F.col("__bucket").cast("int")))
+
+    counts = [(b, 0, n) for b, n in placed.filter(v.isNotNull()).groupBy("__bucket").count().collect()]
+    single = [b for b, _, n in counts if n > most and b in one_value]
     k = as_column(key)
     if single:
         by_key = placed.filter(F.col("__bucket").isin(single)).groupBy(F.col("__bucket").alias("__of"))
@@ -234,10 +251,10 @@ def approximate_ordinal_rank(
         last = F.lit(2 * n_cuts + 4)  # NULL keys come last
         place = F.when(k.isNull(), last).otherwise(_cut_place(F.col("__cuts"), k, n_cuts))
         placed = placed.withColumn("__part", F.when(F.col("__of").isNotNull(), place).otherwise(0)).drop("__of", "__cuts")
+        counts = placed.filter(v.isNotNull()).groupBy("__bucket", "__part").count().collect()
     else:
         placed = placed.withColumn("__part", F.lit(0))
 
-    counts = placed.filter(v.isNotNull()).groupBy("__bucket", "__part").count().collect()
     rows, before = [], 0
     for bucket, part, n in sorted(counts, key=lambda c: (-c[0] if descending else c[0], c[1])):
         rows.append((bucket, part, before, n))
