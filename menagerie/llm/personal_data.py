@@ -4,6 +4,8 @@ Generators with a high recall propose spans. E-mail addresses, IP addresses, car
 their checks are taken as they are. Long numbers and keys are judged by trees that see their format and
 surroundings. The trees learn from the corpus itself: numbers with a valid check digit and keys that follow a
 word such as "token" are the examples, and neither the check digit nor that word is among the features.
+Short numbers such as local phone numbers and national ids have their usual formats and words as examples.
+A run of numbers that fails as a whole is also searched for cards and phone numbers among its groups of digits.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from menagerie.sources.tables import scan_table, table_path
 #: A character of the private use area that stands for a separator inside a number or domain.
 JOINT = "\ue000"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
+#: Phone numbers without a country code and social security numbers as they are usually written.
+_USUAL = r"(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}"
 
 #: How each kind is found: how separators inside it are marked first, and the pattern. Marked separators keep
 #: the patterns free of repeated groups, which overflow the stack on long texts.
@@ -27,12 +31,19 @@ GENERATORS = {
     "ip": (None, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     "card": (r"(?<=[0-9])[\x20-](?=[0-9])", rf"[0-9][0-9{JOINT}]++"),
     "phone": (None, r"\+[0-9][\x20().0-9-]+[0-9]"),
+    "short": (None, rf"(?<![0-9A-Za-z+.,/-])(?<!\+[0-9]{{1,3}}[\x20.-])(?:{_USUAL}|\(?[0-9]{{2,5}}\)?([\x20-])[0-9]{{2,8}}(?:\1[0-9]{{2,5}}){{0,4}}|[0-9]{{7,12}})(?![0-9A-Za-z])"),
     "secret": (None, r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{16,}+"),
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]
 #: Kinds of the spans that the trees select.
-LEARNED = {"card": "number", "secret": "secret"}
+LEARNED = {"card": "number", "secret": "secret", "short": "number"}
 KEY_WORDS = r"(?i)(?:token|secret|password|passwd|api.?key|access.?key|credential)[\x20:=\"']*$"
+NUMBER_WORDS = r"(?i)\b(?:phone|tel|telephone|call|fax|mobile|cell|ssn|social.security|national.id|passport|tax.id|id)(?:\x20?(?:number|no|nr))?[\x20.:=#\"']*$"
+#: Card numbers as they are printed, in groups, with the first digit of a card issuer.
+PRINTED_CARD = r"^[3-6][0-9]{3} (?:[0-9]{4} [0-9]{4} [0-9]{1,4}(?: [0-9]{1,3})?|[0-9]{6} [0-9]{4,5})$"
+#: The phone number at the start of a longer run: 10 to 15 digits that end with a group.
+LEADING_PHONE = r"^\+[0-9](?:[\x20().-]*+[0-9]){9,14}(?![0-9]|\.[0-9])"
+MOST_CARD_DIGITS = 19
 CONTEXT = 32
 #: Share of true examples that the spans above a threshold must have.
 PRECISION = 0.9
@@ -76,7 +87,7 @@ def _features(kind: Column, value: Column, before: Column) -> list[Column]:
     switches = F.regexp_count(value, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]"))
     last = F.right(before, F.lit(1))
     return [
-        F.when(kind == "secret", 1).otherwise(0),
+        F.when(kind == "secret", 1).when(kind == "short", 2).otherwise(0),
         F.least(F.length(value), F.lit(48)),
         F.floor(4 * digits / F.length(value)).cast("int"),
         F.least(switches, F.lit(6)),
@@ -86,19 +97,43 @@ def _features(kind: Column, value: Column, before: Column) -> list[Column]:
     ]
 
 
+def _card_parts(spans: DataFrame) -> DataFrame:
+    """Neighbouring groups of digits that make a valid card number inside a run that is none as a whole."""
+    runs = spans.filter((F.col("kind") == "card") & F.contains("value", F.lit(" ")) & ~_passes(F.col("kind"), F.col("value")))
+    groups = runs.select("doc_id", "text_id", "row", "kind", "before", "start", F.posexplode(F.split("value", " ")).alias("place", "group"))
+    in_run = Window.partitionBy("row", "start").orderBy("place")
+    groups = groups.withColumn("from", F.col("start") + F.sum(F.length("group") + 1).over(in_run) - F.length("group") - 1)
+    groups = groups.withColumn("next", F.collect_list("group").over(in_run.rowsBetween(0, MOST_CARD_DIGITS - 1)))
+    joined = F.transform(F.sequence(F.lit(1), F.size("next")), lambda n: F.array_join(F.slice("next", F.lit(1), n), " "))
+    before = F.when(F.col("place") == 0, F.col("before")).otherwise(" ")
+    parts = groups.select("doc_id", "text_id", "row", "kind", F.explode(joined).alias("value"), before.alias("before"), F.col("from").alias("start"))
+    digits = F.translate("value", " ", "")
+    parts = parts.filter(F.length(digits).between(13, MOST_CARD_DIGITS)).filter(F.call_function("luhn_check", digits))
+    return parts.withColumn("end", F.col("start") + F.length("value"))
+
+
+def _leading_phones(spans: DataFrame) -> DataFrame:
+    """Phone numbers at the start of runs that are too long for one."""
+    runs = spans.filter((F.col("kind") == "phone") & ~_passes(F.col("kind"), F.col("value")))
+    runs = runs.withColumn("value", F.regexp_extract("value", LEADING_PHONE, 0)).filter("value != ''")
+    return runs.withColumn("end", F.col("start") + F.length("value")).withColumn("kind", F.lit("number"))
+
+
 def _judged(spans: DataFrame) -> DataFrame:
     """The stored spans that pass their check, and those that the trees select under a kind of their own."""
     kind, value, before = F.col("kind"), F.col("value"), F.col("before")
     features = _features(kind, value, before)
-    learned = spans.filter(kind.isin(*LEARNED)).filter((kind == "secret") | (F.length(F.regexp_replace(value, "[^0-9]", "")) >= 13))
-    example = F.when(kind == "secret", before.rlike(KEY_WORDS)).otherwise(_passes(kind, value))
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    learned = spans.filter(kind.isin(*LEARNED)).filter(F.when(kind == "secret", True).when(kind == "short", digits.between(7, 12)).otherwise(digits >= 13))
+    usual = value.rlike(f"^(?:{_USUAL})$") | before.rlike(NUMBER_WORDS)
+    example = F.when(kind == "secret", before.rlike(KEY_WORDS)).when(kind == "short", usual).otherwise(_passes(kind, value))
     kept_out = F.pmod(F.xxhash64("text_id"), F.lit(4)) == 0
     counted = learned.groupBy(kept_out.alias("kept_out"), F.array(*[f.cast("int") for f in features]).alias("features"))
     counted = counted.agg(F.count("*").alias("rows"), F.count_if(example).alias("positive")).collect()  # bounded by the features' ranges
     cells = {out: [Cell(tuple(c["features"]), c["rows"], c["positive"]) for c in sorted(counted, key=lambda c: c["features"]) if c["kept_out"] == out] for out in (False, True)}
     trees = boosted(cells[False], len(features))
     thresholds = {}
-    for name, flag in (("card", 0), ("secret", 1)):
+    for name, flag in (("card", 0), ("secret", 1), ("short", 2)):
         # From the surest spans down, as long as enough of the rows that no tree has seen are true examples.
         rows = positive = 0.0
         thresholds[name] = float("inf")
@@ -108,10 +143,13 @@ def _judged(spans: DataFrame) -> DataFrame:
             if positive >= PRECISION * rows:
                 thresholds[name] = log_odds(trees, cell.features)
     score = log_odds_column(trees, features)
-    selected = F.when(kind == "card", score >= thresholds["card"]).otherwise(score >= thresholds["secret"])
-    names = F.when(kind == "card", LEARNED["card"]).otherwise(LEARNED["secret"])
-    added = learned.filter(selected | ((kind == "secret") & example)).filter(~_passes(kind, value)).withColumn("kind", names)
-    return spans.filter(_passes(kind, value)).unionByName(added)
+    selected = score >= F.when(kind == "card", thresholds["card"]).when(kind == "short", thresholds["short"]).otherwise(thresholds["secret"])
+    names = F.when(kind == "secret", LEARNED["secret"]).otherwise("number")
+    added = learned.filter(selected | ((kind != "card") & example)).filter(~_passes(kind, value)).withColumn("kind", names)
+    # A whole group with a valid check digit is as sure as one that stands alone.
+    parts = _card_parts(spans).filter(~F.contains(value, F.lit(" ")) | value.rlike(PRINTED_CARD) | selected).withColumn("kind", F.lit("number"))
+    added = added.unionByName(parts).unionByName(_leading_phones(spans))
+    return spans.filter(_passes(kind, value)).unionByName(added.dropDuplicates(["row", "start", "end", "kind"]))
 
 
 def _listed(spans: Column) -> Column:

@@ -111,6 +111,16 @@ def test_personal_data_matches_brute_force(spark):
     assert clean[0] == "[email][email] [ip].[ip] [phone]" and clean[3] == "@@a@b @c.d a@.b [email]" and clean[4] is None
 
 
+def test_personal_data_inside_runs_of_numbers(spark):
+    # All numbers are made up for the test.
+    texts = ["see 7536784127813050 4845168114407329 there", "4111 1111 1111 1111 12 2031 000", "+1 (826) 555-4081 190.137.223.204", "(415) 555-2671, 415-555-2671 and 219-09-9999", "in 1990 1991 1992 1993 1994 1995 1996", "passport no: 123456789"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redacted(frame).collect()}
+    assert clean == {0: "see [number] [number] there", 1: "[number] 12 2031 000", 2: "[number] [ip]", 3: "[number], [number] and [number]", 4: texts[4], 5: "passport no: [number]"}
+    found = {r["doc_id"]: tuple(r)[1:6] for r in personal_data.personal_data(frame).collect()}
+    assert found == {i: brute_force.personal_data(t) for i, t in enumerate(texts)}
+
+
 def test_tokens_are_reproducible_and_decode_to_the_text(spark):
     odd = brute_force.odd_documents(spark).filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     path = sentence_pieces.model_path()
