@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.llm.sql_words import shingles
+from menagerie.llm.sql_words import lower_words, own_shingles, shingles, spaced
 from menagerie.llm.storage import broadcast_if_small, stored
 from menagerie.sources.tables import scan_table, table_path
 
@@ -26,11 +26,12 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = SHIN
 
     ``documents`` needs doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     Containment is the share of the item's distinct runs of ``size`` words that the document has too;
-    case and punctuation don't count. Items with fewer words than that (or no text) can't be told from
-    chance and are not searched for. Documents without text hold nothing. Rows that repeat an id with
+    case and punctuation don't count. An item with fewer words is one run of its own length, so an item of a
+    single common word is held by many documents. In scripts without blanks between words, such as Chinese,
+    Japanese and Thai, each character is a word. Items without words are not searched for. Documents without text hold nothing. Rows that repeat an id with
     another text count as one document or item that has both texts' runs; a NULL id is an id like any other.
     """
-    items = benchmark.select("item_id", F.explode(shingles(F.col("text"), size)).alias("shingle")).distinct()
+    items = benchmark.select("item_id", F.explode(own_shingles(F.col("text"), size)).alias("shingle")).distinct()
     items = items.groupBy("item_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
     items = stored(items.withColumn("size_class", F.floor(F.log2(F.size("shingles"))).cast("int")), "benchmark-items")
     least = items.select("item_id", "size_class", F.explode(F.slice("shingles", 1, MIN_HASHES)).alias("shingle"))
@@ -38,13 +39,16 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = SHIN
     highest = limits.agg(F.max("highest")).first()[0]
     keys = stored(least.select("shingle", "item_id"), "benchmark-hashes")
 
-    runs = documents.select("doc_id", F.explode(shingles(F.col("text"), size)).alias("shingle"))
+    n_words = F.size(lower_words(spaced(F.col("text"))))
+    short = benchmark.select(n_words.alias("n")).filter(F.col("n").between(1, size - 1)).distinct().collect()  # size - 1 rows at most
+    sizes = [size, *sorted(r["n"] for r in short)]
+    runs = documents.select("doc_id", F.explode(shingles(F.col("text"), sizes)).alias("shingle"))
     runs = runs.filter(F.col("shingle") <= F.lit(highest).cast("bigint"))
     met = stored(runs.join(broadcast_if_small(keys), "shingle").select("doc_id", "item_id").distinct(), "benchmark-candidates")
 
     ids = stored(met.select(F.col("doc_id").alias("met_id")).distinct(), "benchmark-documents")
     picked = documents.select("doc_id", "text").join(broadcast_if_small(ids), F.col("doc_id").eqNullSafe(F.col("met_id")), "left_semi")
-    picked = picked.select(F.col("doc_id").alias("of_id"), shingles(F.col("text"), size).alias("held"))
+    picked = picked.select(F.col("doc_id").alias("of_id"), shingles(F.col("text"), sizes).alias("held"))
     both = met.join(picked, F.col("doc_id").eqNullSafe(F.col("of_id"))).join(items.withColumnRenamed("item_id", "of_item"), F.col("item_id").eqNullSafe(F.col("of_item")))
     found = both.select("doc_id", "item_id", F.size("shingles").alias("n"), F.explode(F.array_intersect("shingles", "held")).alias("shingle")).distinct()
     shares = found.groupBy("doc_id", "item_id").agg((F.count("*") / F.first("n")).alias("containment"))

@@ -94,6 +94,13 @@ def test_a_short_item_is_found_in_a_long_document(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 7, 1.0)]
 
 
+def test_items_of_few_words_are_found(spark):
+    documents = [(1, "So what is love? Nobody knows."), (2, "他说：“中国的首都是哪里？”我不知道。"), (3, "what is it, love"), (4, "首都在哪里"), (5, "ประเทศไทยอยู่ที่ไหน")]
+    items = [(1, "What is love"), (2, "中国的首都是哪里？"), (3, "อยู่ที่ไหน"), (4, "。"), (5, "首都")]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(documents, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (2, 5, 1.0), (4, 5, 1.0), (5, 3, 1.0)]
+
+
 def test_license_phrases_and_changed_notices(spark):
     texts = ["see the MIT-License, mit license", "Licensed under the old Apache License, version 2.0", "cc, by the way", "gnu general license", None]
     rows = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
