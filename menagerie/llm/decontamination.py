@@ -1,9 +1,9 @@
-"""Benchmark items inside training documents: a size-partitioned MinHash search for containment.
+"""Benchmark items inside training documents: a MinHash search for containment.
 
 A document may be thousands of times longer than a test item, so their Jaccard similarity says nothing.
 What counts is the share of the item's shingles that the document holds. An item is known by its smallest
-shingle hashes. Items are partitioned by size: the smallest hashes of a large item lie under a low limit,
-and above the highest limit of all partitions no shingle of a document needs to be looked up.
+shingle hashes. Above the largest of these no shingle of a document needs to be looked up; with a short item
+among the others that leaves out next to nothing.
 """
 
 from __future__ import annotations
