@@ -3,7 +3,8 @@
 Every run of two words of a document is joined with the places where license texts have the same run.
 Runs that match one after another lie on one diagonal (place in the document less place in the license
 text), so each match votes for its diagonal. A few inserted or missing words move the rest of a notice
-to a neighbouring diagonal; such diagonals are merged before the span is verified.
+to a neighbouring diagonal; such diagonals are merged. Then the span is verified: a stretch about as long as
+the notice must have enough different places of it, and the words that tell its license from others.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from menagerie.llm.sql_words import lower_words, once
+from menagerie.llm.storage import stored
 from menagerie.sources.tables import scan_table, table_path
 
 #: Phrases that name a license wherever their words stand together, and their labels.
@@ -39,6 +41,9 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
 
+#: Two-word runs that tell one license from another: a notice that has them is not found without them.
+DECISIVE = ["version 2", "version 3", "gnu general", "apache license", "mit license", "commons attribution", "mozilla public"]
+
 #: Share of a notice's two-word runs that a span must have.
 COVERED = 0.8
 #: Diagonals at most this far apart belong to one span: so many words may be added or missing in a row.
@@ -51,7 +56,23 @@ def _license_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[st
     texts = spark.createDataFrame(rows, "license_text string, label string, is_phrase boolean")
     words = F.split("license_text", " ")
     runs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1)))
-    return texts.select("license_text", "label", "is_phrase", (F.size(words) - 1).alias("n_runs"), F.posexplode(runs).alias("license_at", "run"))
+    decisive = F.array(*[F.xxhash64(*map(F.lit, run.split(" "))) for run in DECISIVE])
+    n_decisive = F.size(F.filter(runs, lambda r: F.array_contains(decisive, r)))
+    placed = texts.select("license_text", "label", "is_phrase", (F.size(words) - 1).alias("n_runs"), n_decisive.alias("n_decisive"), F.posexplode(runs).alias("license_at", "run"))
+    return placed.withColumn("decisive", F.array_contains(decisive, F.col("run")))
+
+
+def _verified(spans: DataFrame, key: list[str], longest: int) -> DataFrame:
+    """The spans of notices with the largest share of different places that one stretch of the text has."""
+    matches = spans.select(*key, "span", "first_word", F.explode(F.flatten("matches")).alias("match")).select("*", "match.at")
+    stretch = Window.partitionBy("doc_id", "text_id", "license_text", "span").orderBy("at").rangeBetween(0, longest + NEIGHBOURS * 2 - 1)
+    near = F.filter(F.collect_list("match").over(stretch), lambda m: m["at"] < F.col("at") + F.col("n_runs") + NEIGHBOURS * 2)
+    places = F.array_distinct(F.transform(near, lambda m: F.struct(m["license_at"], m["decisive"])))
+    matches = matches.select(*key, "span", "first_word", places.alias("places"))
+    whole = F.size(F.filter("places", lambda p: p["decisive"])) == F.col("n_decisive")
+    share = F.size("places") / F.col("n_runs")
+    found = matches.withColumn("share", share).filter((share >= COVERED) & whole)
+    return found.groupBy("doc_id", "text_id", "label", "is_phrase", "span", "first_word").agg(F.max("share").alias("share"))
 
 
 def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -70,19 +91,21 @@ def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notice
     runs = once(words, lambda all_words: F.transform(all_words, lambda w, i: F.xxhash64(w, F.get(all_words, i + 1))))
     placed = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(runs).alias("at", "run"))
     licenses = F.broadcast(_license_runs(documents.sparkSession, phrases, notices))
-    key = ["doc_id", "text_id", "license_text", "label", "is_phrase", "n_runs"]
-    votes = placed.join(licenses, "run").select(*key, "license_at", "at", (F.col("at") - F.col("license_at")).alias("diagonal")).distinct()
-    diagonals = votes.groupBy(*key, "diagonal").agg(F.count("*").alias("votes"), F.min("at").alias("from"), F.max("at").alias("to"))
+    key = ["doc_id", "text_id", "license_text", "label", "is_phrase", "n_runs", "n_decisive"]
+    votes = placed.join(licenses, "run").select(*key, "license_at", "decisive", "at", (F.col("at") - F.col("license_at")).alias("diagonal")).distinct()
+    diagonals = votes.groupBy(*key, "diagonal").agg(F.count("*").alias("votes"), F.collect_list(F.when(~F.col("is_phrase"), F.struct("at", "license_at", "decisive"))).alias("matches"))
 
     # A phrase needs all its runs on one diagonal. A notice gathers the votes of neighbouring ones.
     in_order = Window.partitionBy("doc_id", "text_id", "license_text").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
     starts_span = F.when(F.col("is_phrase") | gap.isNull() | (gap > NEIGHBOURS), 1).otherwise(0)
     spans = diagonals.withColumn("starts_span", starts_span).withColumn("span", F.sum("starts_span").over(in_order))
-    spans = spans.groupBy(*key, "span").agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("first_word"), F.min("from").alias("from"), F.max("to").alias("to"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("n_runs"))
-    dense = F.col("to") - F.col("from") < F.col("n_runs") + NEIGHBOURS * 2
-    spans = spans.withColumn("share", share).filter(F.when(F.col("is_phrase"), F.col("votes") == F.col("n_runs")).otherwise((share >= COVERED) & dense))
+    spans = spans.groupBy(*key, "span").agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("first_word"), F.collect_list("matches").alias("matches"))
+    least = F.when(F.col("is_phrase"), F.col("n_runs")).otherwise(COVERED * F.col("n_runs"))
+    spans = stored(spans.filter(F.col("votes") >= least), "license-spans")
+    named = spans.filter("is_phrase").withColumn("share", F.lit(1.0))
+    noticed = _verified(spans.filter("NOT is_phrase"), key, max((len(n.split(" ")) for n in notices), default=0))
+    spans = named.select(noticed.columns).unionByName(noticed)
 
     base = F.col("is_phrase")
     joined = lambda found: F.array_join(F.array_sort(found), ",")

@@ -108,6 +108,13 @@ def test_license_phrases_and_changed_notices(spark):
     assert rows[1]["labels"] == "apache,apache-2.0"
 
 
+def test_license_notices_are_verified(spark):
+    gpl, reserved = "This work is licensed under the GNU General Public License", "All rights reserved. "
+    texts = [gpl, f"{gpl} version 2", f"{gpl}, version 3", "all rights, all rights", reserved * 4, f"{gpl} version 3. ".replace("General", "Lesser General")]
+    rows = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == ["gpl", "gpl", "gpl,gpl-3.0", "", "all-rights-reserved", ""]
+
+
 def test_personal_data_matches_brute_force(spark):
     # All of it is made up for the test.
     texts = ["a@b.co_x@y.com 1.2.3.4.5.6.7.8 +1 415 555 2671", "é a.b@c.d.e. 4111-1111 1111 1111 300.1.1.1 000255.1.1.1", "1 " * 20_000 + "a@b" + ".c" * 20_000, "@@a@b @c.d a@.b a@-.-", None, ""]
