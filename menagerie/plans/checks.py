@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from menagerie.functions.sink_types import sink_type_table
 from menagerie.operators.audit import (
@@ -18,8 +19,8 @@ from menagerie.operators.audit import (
     schema_snapshot,
     unmatched_keys,
 )
-from menagerie.plans.enriched import GENERATION_ONE_CATALOG_SQL, enriched_catalog
-from menagerie.plans.mart import GENERATION_ONE_MART_SOURCE_SQL, catalog_mart
+from menagerie.plans.enriched import GENERATION_ONE_CATALOG_SQL, enriched_catalog, kept_rows
+from menagerie.plans.mart import GENERATION_ONE_MART_SOURCE_SQL, build_mart_features, catalog_mart
 from menagerie.schemas import (
     ENRICHED_SCHEMA,
     ENRICHED_TABLE,
@@ -72,9 +73,21 @@ def built_outputs(spark: SparkSession, base: DataFrame, battle: DataFrame, repro
     }
 
 
+def built_row_counts(spark: SparkSession, base: DataFrame, battle: DataFrame, repro: DataFrame) -> DataFrame:
+    """Row counts of both outputs, taken from the rows that they keep, before anything is ranked.
+
+    Every BMI of the mart is computed, so a zero height fails the count as it fails the mart.
+    """
+    enriched = kept_rows(base, battle, repro)
+    mart = build_mart_features(spark, base, battle, repro).frames["bmi"]
+    computed = F.greatest(F.count(F.lit(1)), F.count("BMI"))
+    counts = row_counts({ENRICHED_TABLE: enriched})
+    return counts.unionByName(mart.agg(computed.alias("row_count")).select(F.lit(MART_TABLE).alias("table_name"), "row_count"))
+
+
 def run_built_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the enriched catalog and the mart over the current slices."""
-    return row_counts(built_outputs(spark, *read_slices(spark, source_dir)))
+    return built_row_counts(spark, *read_slices(spark, source_dir))
 
 
 def run_schema_snapshot(

@@ -24,7 +24,7 @@ from menagerie.operators.ranking import approximate_ordinal_rank, ordinal_rank
 from menagerie.operators.relational import filter_equals, rename_columns
 from menagerie.operators.skew import skew_join
 from menagerie.schemas import ENRICHED_COLUMNS, KEY, RENAMED_STATS, RENAMES
-from menagerie.sources.checkpoint import ROW_ID
+from menagerie.sources.checkpoint import ROW_ID, reliable_checkpoint
 from menagerie.sources.tables import read_slices
 
 
@@ -130,9 +130,7 @@ def enriched_catalog_every_generation(
 
 def type_count_table(kept: DataFrame) -> DataFrame:
     """ID and TYPE_COUNT for each kept row."""
-    return group_size(kept.select(KEY, "TYPE_1"), "TYPE_1", "TYPE_COUNT").select(
-        KEY, "TYPE_COUNT"
-    )
+    return type_group_sizes(kept).select(KEY, "TYPE_COUNT")
 
 
 def base_stats_table(kept: DataFrame) -> DataFrame:
@@ -162,9 +160,9 @@ def catalog_bmi_ordinal_rank(joined: DataFrame, row_id: str | None = None) -> Da
 
 def type_group_sizes(renamed: DataFrame) -> DataFrame:
     """ID, TYPE_1 and TYPE_COUNT over every renamed row of all generations."""
-    return group_size(renamed.select(KEY, "TYPE_1"), "TYPE_1", "TYPE_COUNT").select(
-        KEY, "TYPE_1", "TYPE_COUNT"
-    )
+    # Counted and attached from one stored copy, so that the join runs once.
+    types = reliable_checkpoint(renamed.select(KEY, "TYPE_1"))
+    return group_size(types, "TYPE_1", "TYPE_COUNT").select(KEY, "TYPE_1", "TYPE_COUNT")
 
 
 # Jobs over a folder of catalog tables (one ``<name>.parquet`` per table).

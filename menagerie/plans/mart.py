@@ -17,6 +17,7 @@ The mart is then published as a table, fully replaced, with its row count and sc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -34,9 +35,10 @@ from menagerie.schemas import (
     RENAMES,
     REPRO_COLUMNS,
 )
+from menagerie.session import run_storage
 from menagerie.sources.checkpoint import ROW_ID, with_row_id
 from menagerie.plans.records import next_run_id, record_run
-from menagerie.sources.sinks import fresh_namespace, materialize_view, publish_table, sql_view
+from menagerie.sources.sinks import fresh_namespace, materialize_view, point_view, row_count, sql_view, write_version
 from menagerie.sources.tables import read_slices
 
 # Model SQL. Placeholders in braces name the views (or column lists) a model reads.
@@ -139,6 +141,13 @@ def build_mart_features(
     return layers
 
 
+def with_bmi_rank(features: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add the competition BMI_RANK to rows that have a BMI: highest first, NULL first, ties sharing a rank."""
+    # The rows are read by the rank several times: store them once, with a stable row id.
+    ranked = competition_rank(with_row_id(features), "BMI", "BMI_RANK", nulls="first", partition_by=partition_by, row_id=ROW_ID)
+    return ranked.drop(ROW_ID)
+
+
 def build_mart(
     spark: SparkSession,
     base: DataFrame,
@@ -152,12 +161,7 @@ def build_mart(
     non-NULL generation and ranks BMI within each."""
     layers = build_mart_features(spark, base, battle, repro, generation=generation, prefix=prefix)
     v = layers.views
-    # The kept rows are read by the rank several times: store them once, with a stable row id.
-    staged = with_row_id(layers.frames["features"])
-    parts = ["GEN"] if generation is None else []
-    ranked = competition_rank(
-        staged, "BMI", "BMI_RANK", nulls="first", partition_by=parts, row_id=ROW_ID
-    ).drop(ROW_ID)
+    ranked = with_bmi_rank(layers.frames["features"], ["GEN"] if generation is None else [])
     layers.views["bmi_ranked"] = prefix + "bmi_ranked"
     layers.frames["bmi_ranked"] = materialize_view(ranked, prefix + "bmi_ranked")
     _view(spark, layers, prefix, "bmi_rank", BMI_RANK_MODEL.format(ranked=v["bmi_ranked"]))
@@ -176,8 +180,9 @@ def publish_mart(
     """Replace the published mart table, then record its row count and column schema."""
     started = run_started_at or datetime.now(timezone.utc)
     rid = next_run_id(spark, namespace) if run_id is None else run_id
-    published = publish_table(layers.mart, namespace, MART_TABLE, tag=f"{rid}_")
-    record_run(spark, namespace, MART_TABLE, published, rid, started)
+    version = write_version(layers.mart, namespace, MART_TABLE, rid)
+    published = point_view(spark, namespace, MART_TABLE, version)
+    record_run(spark, namespace, MART_TABLE, published, rid, started, row_count(spark, namespace, version))
     return published
 
 
@@ -196,8 +201,7 @@ def catalog_bmi_competition_rank(spark: SparkSession, base: DataFrame, battle: D
         "mart_all_bmi_source",
         FEATURES_MODEL.format(filtered=layers.views["renamed"]),
     ).select(KEY, "GEN", "BMI")
-    ranked = competition_rank(with_row_id(rows), "BMI", "BMI_RANK", nulls="first", row_id=ROW_ID)
-    return ranked.select(KEY, "GEN", "BMI", "BMI_RANK")
+    return with_bmi_rank(rows).select(KEY, "GEN", "BMI", "BMI_RANK")
 
 
 # Jobs over a folder of catalog tables (one ``<name>.parquet`` per table).
@@ -246,14 +250,19 @@ def run_mart_bmi_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_mart_bmi_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The mart's competition BMI rank view, in ID order."""
-    return _layers(spark, source_dir).frames["bmi_rank"]
+    """The mart's competition BMI rank, in ID order: only the key and the BMI are stored on the way."""
+    ranked = with_bmi_rank(_features(spark, source_dir).frames["bmi"])
+    return spark.sql(BMI_RANK_MODEL.format(ranked="{ranked}"), ranked=ranked)
 
 
 def run_catalog_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the mart in a new namespace; return the published table."""
-    layers = _layers(spark, source_dir)
-    return publish_mart(spark, layers, fresh_namespace(spark, "catalog_mart"))
+    with run_storage(spark, "mart"):
+        layers = _layers(spark, source_dir)
+        published = publish_mart(spark, layers, fresh_namespace(spark, "catalog_mart"))
+    for view in layers.views.values():  # they read what this run stored on its way
+        spark.catalog.dropTempView(view)
+    return published
 
 
 def run_catalog_mart_every_generation(spark: SparkSession, source_dir: str) -> DataFrame:

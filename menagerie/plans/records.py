@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from menagerie.operators.audit import HISTORY_KEYS, HISTORY_SCHEMA, schema_snapshot
 from menagerie.sources.sinks import append_once, qualified, table_exists
+from menagerie.sources.tables import scan_table, table_path
 
 HISTORY_TABLE = "column_history"
 COUNTS_TABLE = "built_row_counts"
@@ -59,12 +60,42 @@ def record_run(
     published: DataFrame,
     run_id: int,
     run_started_at: datetime,
-) -> int:
-    """Append the published table's schema snapshot and row count for this run, once; return
-    the row count."""
+    count: int,
+) -> None:
+    """Append the published table's schema snapshot and row count for this run, once."""
     snapshot = schema_snapshot(spark, {table: published.schema}, run_id, run_started_at)
     append_once(snapshot, namespace, HISTORY_TABLE, HISTORY_KEYS, HISTORY_SCHEMA)
-    count = published.count()
     counts = spark.createDataFrame([(table, int(run_id), count)], COUNT_LOG_SCHEMA)
     append_once(counts, namespace, COUNTS_TABLE, ["table_name", "run_id"], COUNT_LOG_SCHEMA)
-    return count
+
+
+def run_log(records: DataFrame) -> DataFrame:
+    """One row per refresh run, failed ones included: run_id, row_count, drift_count and published_at.
+
+    A run that was started again under its id stays one row: its latest known row count (the greatest of equally
+    late ones), the different columns of all its drift records, and its latest publish time. Repeated records
+    and the order in which they were appended make no difference.
+    """
+    of = lambda record, value: F.when(F.col("record") == record, value)
+    known = F.when(F.col("row_count").isNotNull(), F.struct("recorded_at", "row_count"))
+    return records.groupBy("run_id").agg(
+        F.max(of("row_count", known))["row_count"].alias("row_count"),
+        F.count_distinct(of("drift", F.col("column_name"))).alias("drift_count"),
+        F.max(of("published", F.col("recorded_at"))).alias("published_at"),
+    )
+
+
+def run_refresh_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The runs that a folder's ``refresh_records`` tell of."""
+    return run_log(scan_table(spark, table_path(source_dir, "refresh_records")))
+
+
+# Reference SQL (DuckDB).
+
+REFRESH_RUN_LOG_SQL = """
+SELECT run_id,
+       arg_max(row_count, (recorded_at, row_count)) FILTER (record = 'row_count' AND row_count IS NOT NULL) AS row_count,
+       count(DISTINCT column_name) FILTER (record = 'drift') AS drift_count,
+       max(recorded_at) FILTER (record = 'published') AS published_at
+FROM refresh_records GROUP BY run_id
+"""

@@ -4,7 +4,8 @@ refresh built on it, and publishing through CSV.
 Publishing never empties a table in place: each run writes a complete new version and then
 repoints the published view in one statement (see :mod:`menagerie.sources.sinks`). A run stopped
 at any moment leaves readers on the previous complete table, and a rerun publishes one clean
-copy. Run records (schema snapshot, row count, drift report) are appended once per run.
+copy. Run records (schema snapshot, row count, drift report) are appended once per run. What a run
+stores on its way goes when it has published, and so do versions that are too old to go back to.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,7 @@ from menagerie.plans.enriched import (
 )
 from menagerie.plans.records import next_run_id, record_run, schema_history
 from menagerie.schemas import BASE_COLUMNS, ENRICHED_TABLE, KEY, SLICE_GROUPS, SLICE_SCHEMAS
-from menagerie.session import new_run_folder, path_exists, remove_run_folder
+from menagerie.session import new_run_folder, run_storage
 from menagerie.sources.checkpoint import write_parquet_checkpoint
 from menagerie.sources.csv import export_csv, read_csv
 from menagerie.sources.sinks import (
@@ -40,13 +41,18 @@ from menagerie.sources.sinks import (
     point_view,
     publish_table,
     qualified,
+    row_count,
+    set_row_count,
     write_version,
 )
 from menagerie.sources.tables import read_raw, read_slices, scan_table, table_path
+from menagerie.sources.versions import remove_old_versions
 
 Step = Callable[[str], None]
 
-REFRESH_STEPS = ("compute", "drift", "write", "publish", "record")
+REFRESH_STEPS = ("compute", "drift", "write", "publish", "record", "clean")
+#: Versions of a published table that stay for readers and for going back.
+KEPT_VERSIONS = 3
 DRIFT_TABLE = "schema_drift_log"
 DRIFT_LOG_SCHEMA = T.StructType([*DRIFT_SCHEMA.fields, T.StructField("run_id", T.LongType(), True)])
 
@@ -74,45 +80,60 @@ def hourly_refresh(
     run_id: int | None = None,
     run_started_at: datetime | None = None,
     on_step: Step | None = None,
+    keep: int = KEPT_VERSIONS,
 ) -> RefreshResult:
     """Recompute the enriched catalog and replace the published ``catalog_enriched``.
 
-    Order: compute the result (checkpointed); report drift of its schema against the latest
-    recorded snapshot (before this run's snapshot exists); write the new version; repoint the
-    published view; append this run's snapshot and row count. ``on_step`` is called with each
-    step name before the step runs (for logging, metrics or a controlled stop).
+    Order: report drift of the result's schema against the latest recorded snapshot (before this
+    run's snapshot exists); write the new version; repoint the published view; append this run's
+    snapshot and row count; remove all but the ``keep`` newest versions and the published one.
+    ``on_step`` is called with each step name before the step runs (for logging, metrics or a
+    controlled stop).
     """
     step = on_step or _noop
     started = run_started_at or datetime.now(timezone.utc)
     rid = next_run_id(spark, namespace, prior_history) if run_id is None else int(run_id)
 
-    step("compute")
-    result = enriched_catalog(base, battle, repro)
-
-    step("drift")
-    history = schema_history(spark, namespace, prior_history)
-    current = schema_snapshot(spark, {ENRICHED_TABLE: result.schema}, rid, started)
-    drift = schema_drift(history, current, [ENRICHED_TABLE])
-    append_once(
-        drift.withColumn("run_id", F.lit(rid).cast("long")),
-        namespace,
-        DRIFT_TABLE,
-        ["run_id", "table_name", "column_name"],
-        DRIFT_LOG_SCHEMA,
-    )
-
-    step("write")
-    version = write_version(result, namespace, ENRICHED_TABLE, tag=f"{rid}_")
+    with run_storage(spark, "refresh"):
+        step("compute")
+        result = enriched_catalog(base, battle, repro)
+
+        step("drift")
+        history = schema_history(spark, namespace, prior_history)
+        current = schema_snapshot(spark, {ENRICHED_TABLE: result.schema}, rid, started)
+        drift = schema_drift(history, current, [ENRICHED_TABLE])
+        append_once(
+            drift.withColumn("run_id", F.lit(rid).cast("long")),
+            namespace,
+            DRIFT_TABLE,
+            ["run_id", "table_name", "column_name"],
+            DRIFT_LOG_SCHEMA,
+        )
+
+        step("write")
+        version = write_version(result, namespace, ENRICHED_TABLE, rid)
 
     step("publish")
     published = point_view(spark, namespace, ENRICHED_TABLE, version)
 
     step("record")
-    count = record_run(spark, namespace, ENRICHED_TABLE, published, rid, started)
+    count = row_count(spark, namespace, version)
+    record_run(spark, namespace, ENRICHED_TABLE, published, rid, started, count)
+
+    step("clean")
+    remove_old_versions(spark, namespace, ENRICHED_TABLE, keep)
     drift_log = spark.table(qualified(namespace, DRIFT_TABLE)).filter(F.col("run_id") == rid)
     return RefreshResult(published, drift_log.drop("run_id"), rid, count)
 
 
+def publish_generation(
+    spark: SparkSession, base: DataFrame, battle: DataFrame, repro: DataFrame, namespace: str, *, generation: int = 1, run_id: int | None = None
+) -> DataFrame:
+    """Compute the enriched catalog of one generation and make it the published ``catalog_enriched``."""
+    with run_storage(spark, "enriched"):
+        return publish_table(enriched_catalog(base, battle, repro, generation), namespace, ENRICHED_TABLE, run_id)
+
+
 def run_hourly_catalog_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """One hourly refresh into a new namespace, with ``column_history`` as the prior history."""
     prior = scan_table(spark, table_path(source_dir, "column_history"))
@@ -147,7 +168,7 @@ def release_refresh(spark: SparkSession, raw: DataFrame, namespace: str) -> Data
         tables[name].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         for name, schema in SLICE_SCHEMAS.items()
     )
-    return publish_table(enriched_catalog(base, battle, repro), namespace, ENRICHED_TABLE)
+    return publish_generation(spark, base, battle, repro, namespace)
 
 
 def run_release_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,21 +187,20 @@ def publish_via_csv(spark: SparkSession, df: DataFrame, namespace: str, name: st
     """
     version = create_typed_table(df, namespace, name)
     target = qualified(namespace, version)
-    staging = new_run_folder(spark, "csv-staging")
-    try:
+    with run_storage(spark, "csv-publish"):
+        staging, loaded = new_run_folder(spark, "csv-staging"), Observation()
         export_csv(conform_types(df), staging)
-        read_csv(spark, staging, spark.table(target).schema).write.insertInto(target)
-    finally:
-        # The staging folder is this run's own; it goes whether the load worked or not.
-        if path_exists(spark, staging):
-            remove_run_folder(spark, staging)
+        lines = read_csv(spark, staging, spark.table(target).schema)
+        lines.observe(loaded, F.count(F.lit(1)).alias("rows")).write.insertInto(target)
+        set_row_count(spark, namespace, version, loaded.get["rows"])
     return point_view(spark, namespace, name, version)
 
 
 def run_csv_publish_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the enriched catalog through CSV and return the loaded target."""
-    enriched = enriched_catalog(*read_slices(spark, source_dir))
-    return publish_via_csv(spark, enriched, fresh_namespace(spark, "csv_publish"), ENRICHED_TABLE)
+    with run_storage(spark, "enriched"):
+        enriched = enriched_catalog(*read_slices(spark, source_dir))
+        return publish_via_csv(spark, enriched, fresh_namespace(spark, "csv_publish"), ENRICHED_TABLE)
 
 
 def run_checkpoint_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Stored intermediates: reliable checkpoints and Parquet round trips.
+"""Stored intermediates: Parquet tables that cut lineage and end with the run that made them.
 
-A checkpoint cuts lineage and fixes values that must not change when a lost task is recomputed
-(such as row ids). It always goes to the session's shared checkpoint folder, never to local disk.
+A stored table fixes values that must not change when a lost task is recomputed (such as row ids).
+It goes to the session's shared checkpoint folder, never to local disk, and later steps read only the
+columns that they use.
 """
 
 from __future__ import annotations
@@ -9,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.session import checkpoint_dir
+from menagerie.session import new_run_folder
 
 ROW_ID = "__row_id"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and continue from the stored copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` in a new folder of the current run and continue from the stored copy."""
+    return write_parquet_checkpoint(df, new_run_folder(df.sparkSession, "checkpoint"))
 
 
 def with_row_id(df: DataFrame, row_id: str = ROW_ID) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from menagerie.session import new_token
+from menagerie.session import new_run_folder, new_token
+from menagerie.sources.checkpoint import write_parquet_checkpoint
 
 
 def _null_marker() -> str:
@@ -54,13 +55,14 @@ def read_csv(
 
 
 def load_raw(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Load the wide download from CSV files with a header.
+    """Load the wide download from CSV files with a header, and continue from a stored copy of it.
 
-    With a declared schema every column is typed and bad lines fail the load; without one the
-    types are inferred (slower: an extra pass, and inference can guess wrong).
+    With a declared schema every column is typed, and a line that does not fit fails the load, whatever
+    columns are read later: storing the rows parses all their values once. Without a schema the types are
+    inferred (slower: an extra pass, and inference can guess wrong).
     """
     if schema is not None:
-        return read_csv(spark, path, schema, by_position=False)
+        return write_parquet_checkpoint(read_csv(spark, path, schema, by_position=False), new_run_folder(spark, "csv-load"))
     return (
         spark.read.options(**_COMMON)
         .option("multiLine", True)

@@ -1,15 +1,17 @@
 """Publishing results: namespaces, views, versioned tables, appends and typed targets.
 
-A published table ``ns.name`` is a view over the latest complete version table
-``ns.name__v<run>``. A refresh writes a new version first and then repoints the view with one
-``CREATE OR REPLACE VIEW``; a run stopped at any point leaves the old view, and so the old
-complete table, readable. Older versions are left in place for readers still on them and for
-rollback; dropping them is a retention decision outside the job.
+A published table ``ns.name`` is a view over one complete version table ``ns.name__v<run>``. A refresh
+writes a new version first and then repoints the view with one ``CREATE OR REPLACE VIEW``; a run stopped
+at any point leaves the old view, and so the old complete table, readable. Each version carries its run,
+the time it was written and its number of rows, counted while it was written. See
+:mod:`menagerie.sources.versions` for going back to an earlier version and for removing old ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,26 +51,64 @@ def sql_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
     return spark.table(quoted(name))
 
 
-def write_version(df: DataFrame, namespace: str, name: str, tag: str | None = None) -> str:
+def write_version(df: DataFrame, namespace: str, name: str, run: int | None = None) -> str:
     """Write ``df`` as a new version table and return its name; nothing reads it yet."""
-    version = f"{name}__v{tag or ''}{new_token()}"
-    ensure_namespace(df.sparkSession, namespace)
-    df.write.mode("errorifexists").format("parquet").saveAsTable(qualified(namespace, version))
+    spark = df.sparkSession
+    version = f"{name}__v{'' if run is None else f'{run}_'}{new_token()}"
+    ensure_namespace(spark, namespace)
+    counted = Observation()
+    writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).writeTo(qualified(namespace, version)).using("parquet")
+    writer = writer.tableProperty("version_of", name).tableProperty("written_at", str(time.time_ns()))
+    (writer if run is None else writer.tableProperty("run", str(run))).create()
+    set_row_count(spark, namespace, version, counted.get["rows"])
     return version
 
 
+def set_row_count(spark: SparkSession, namespace: str, version: str, rows: int) -> None:
+    """Note how many rows a version holds, so that nobody has to read it for that."""
+    spark.sql(f"ALTER TABLE {qualified(namespace, version)} SET TBLPROPERTIES ('rows' = '{int(rows)}')")
+
+
+def table_properties(spark: SparkSession, namespace: str, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(namespace, name)}").collect()}
+
+
+def row_count(spark: SparkSession, namespace: str, version: str) -> int:
+    """The number of rows that was counted while a version was written."""
+    return int(table_properties(spark, namespace, version)["rows"])
+
+
 def point_view(spark: SparkSession, namespace: str, name: str, version: str) -> DataFrame:
     """Atomically repoint the published name at a complete version table."""
     spark.sql(
-        f"CREATE OR REPLACE VIEW {qualified(namespace, name)} AS "
+        f"CREATE OR REPLACE VIEW {qualified(namespace, name)} TBLPROPERTIES ('published_version' = '{version}') AS "
         f"SELECT * FROM {qualified(namespace, version)}"
     )
     return spark.table(qualified(namespace, name))
 
 
-def publish_table(df: DataFrame, namespace: str, name: str, tag: str | None = None) -> DataFrame:
+def point_table(spark: SparkSession, namespace: str, name: str, version: str) -> DataFrame:
+    """Like :func:`point_view`, for readers that need a table of their own and not a view.
+
+    The table has the version's folder as its location, and one change of location replaces it whole. A
+    session that has read the table before goes on with the old version until it refreshes the table. If
+    the columns have changed, the table is created anew.
+    """
+    target, source = qualified(namespace, name), qualified(namespace, version)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {source}").filter("col_name = 'Location'").first()["data_type"].replace("'", "\\'")
+    if table_exists(spark, namespace, name) and spark.table(target).schema != spark.table(source).schema:
+        spark.sql(f"DROP TABLE {target}")
+    if table_exists(spark, namespace, name):
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('published_version' = '{version}')")
+    return spark.table(target)
+
+
+def publish_table(df: DataFrame, namespace: str, name: str, run: int | None = None) -> DataFrame:
     """Fully replace the published table ``namespace.name`` with the rows of ``df``."""
-    version = write_version(df, namespace, name, tag)
+    version = write_version(df, namespace, name, run)
     return point_view(df.sparkSession, namespace, name, version)
 
 
@@ -110,6 +150,6 @@ def conform_types(df: DataFrame) -> DataFrame:
     return df.select(*casts)
 
 
-def create_typed_table(df: DataFrame, namespace: str, name: str, tag: str | None = None) -> str:
+def create_typed_table(df: DataFrame, namespace: str, name: str) -> str:
     """Create an empty version table with the conformed schema of ``df``; return its name."""
-    return write_version(conform_types(df).limit(0), namespace, name, tag)
+    return write_version(conform_types(df).limit(0), namespace, name)

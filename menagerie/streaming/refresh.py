@@ -17,10 +17,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menagerie.plans.enriched import enriched_catalog
-from menagerie.schemas import ENRICHED_TABLE, SLICE_SCHEMAS
+from menagerie.plans.refresh import publish_generation
+from menagerie.schemas import SLICE_SCHEMAS
 from menagerie.session import is_directory, new_run_folder
-from menagerie.sources.sinks import fresh_namespace, publish_table
+from menagerie.sources.sinks import fresh_namespace
 from menagerie.sources.tables import require_columns, table_path
 
 
@@ -70,8 +70,7 @@ def streaming_catalog_refresh(
     landed = land_slice_streams(
         spark, sources, state_root, max_files_per_trigger=max_files_per_trigger
     )
-    result = enriched_catalog(*(landed[name] for name in SLICE_SCHEMAS))
-    return publish_table(result, namespace, ENRICHED_TABLE)
+    return publish_generation(spark, *(landed[name] for name in SLICE_SCHEMAS), namespace)
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str) -> str:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["creature_base", "creature_battle", "creature_repro", "creature_raw", "column_history", "part", "orders"]
+TABLES = ["creature_base", "creature_battle", "creature_repro", "creature_raw", "column_history", "refresh_records", "part", "orders"]
 
 
 def duck(source_dir: str):

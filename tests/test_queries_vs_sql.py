@@ -2,7 +2,7 @@
 
 import pytest
 
-from menagerie.plans import checks, enriched, mart, orders, reconcile, refresh
+from menagerie.plans import battle, checks, enriched, mart, orders, reconcile, records, refresh
 from menagerie.streaming import refresh as streaming
 from tests.helpers import assert_same, assert_same_up_to_tied_ranks, duck
 
@@ -56,6 +56,9 @@ CASES = [
     ("release_refresh", refresh.run_release_refresh, refresh.RELEASE_REFRESH_SQL),
     ("hourly_catalog_refresh", refresh.run_hourly_catalog_refresh, refresh.HOURLY_CATALOG_REFRESH_SQL),
     ("csv_publish_roundtrip", refresh.run_csv_publish_roundtrip, refresh.CSV_PUBLISH_ROUNDTRIP_SQL),
+    ("refresh_run_log", records.run_refresh_run_log, records.REFRESH_RUN_LOG_SQL),
+    ("type_effectiveness", battle.run_type_effectiveness, battle.TYPE_EFFECTIVENESS_SQL),
+    ("best_counters", battle.run_best_counters, battle.BEST_COUNTERS_SQL),
     ("catalog_refresh_streaming", streaming.run_catalog_refresh_streaming, enriched.ENRICHED_CATALOG_SQL),
 ]
 
