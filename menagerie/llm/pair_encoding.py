@@ -1,10 +1,12 @@
-"""Byte-pair encoding that encodes a passage once, however many documents hold it.
+"""Byte-pair encoding that reuses the ids of passages which many documents hold.
 
 A rolling hash of the last bytes decides where a text is cut, so a passage is cut alike wherever it
-stands. Equal chunks of all documents meet in one place, are encoded there once, and their ids go back to
-the documents. The ids at the ends of a chunk depend on what follows it in a document. They are therefore
-encoded anew across each join, taking in further text until white space ends the stretch on both sides:
-no token holds white space, so from there on the parts agree exactly with an encoding of the whole text.
+stands. A worker encodes each chunk once and remembers its ids for all further documents. The ids at the
+ends of a chunk depend on what follows it in a document. They are therefore encoded anew across each join,
+taking in further text until white space ends the stretch on both sides: no token holds white space, so
+from there on the parts agree exactly with an encoding of the whole text.
+
+Nothing is shuffled: moving all chunks to meet their copies would cost more than encoding them again.
 """
 
 from __future__ import annotations
@@ -17,18 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.llm.words import mix, pieces, span_hashes, text_bytes
+from menagerie.llm.words import mix, pieces, text_bytes
 from menagerie.sources.tables import scan_table, table_path
 
 #: Bytes of a chunk, on average and at least (the last chunk of a text may be shorter).
 CHUNK_BYTES = 512
 LEAST_BYTES = 64
-#: A chunk that a slice of up to 512 texts holds more often is dealt to a task by slice and not only by content.
-FREQUENT = 4
+#: Memory for remembered chunks in each worker, in bytes.
+CHUNK_MEMORY = 32_000_000
 #: Ids of so many words are remembered in a task, and only of words up to so many bytes.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 400_000
 KNOWN_BYTES = 64
-#: Bytes of ids or texts in a batch that a task hands on.
+#: Bytes of ids that are decoded at a time.
 BATCH_BYTES = 4_000_000
 
 _BLANKS = bytes.maketrans(b"\t\n\r", b"   ")
@@ -52,14 +54,70 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
+    def learn(self, text: bytes) -> None:
+        """Encode the short new words of a text together, which takes half as long as one by one."""
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        new = [word for word in set(text.split(b" ")) - self.keys() if 0 < len(word) <= KNOWN_BYTES]
+        for at in range(0, len(new), 1000):
+            part = new[at : at + 1000]
+            texts = [word.decode() for word in part]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ids, starts = np.array(found.ids, dtype="<u4").tobytes(), np.cumsum([0, *(len(t) + 1 for t in texts)])
+            first = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
+            self.update((word, ids[a:b]) for word, a, b in zip(part, first, first[1:]))
+
     def of(self, text: bytes) -> bytes:
         """The ids of a text that white space, or nothing, surrounds."""
         return b"".join(map(self.__getitem__, text.split(b" ")))
 
 
+class ChunkIds:
+    """The encoded chunks of a worker. When its memory is full, those that were not used lately go."""
+
+    def __init__(self, vocabulary: str, memory: int = CHUNK_MEMORY):
+        self.words, self.memory, self.size = WordIds(vocabulary), memory, 0
+        self.lately: dict[bytes, tuple] = {}
+        self.before: dict[bytes, tuple] = {}
+
+    def encode(self, chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
+        """The text before the first blank, the ids between the outer blanks, and the text after the last one.
+
+        A chunk without blanks is all first text and has no last one.
+        """
+        known = self.lately.get(chunk)
+        if known is None:
+            known = self.before.get(chunk) or self._encode_new(chunk)
+            self.size += 2 * len(chunk) + len(known[1]) + 400
+            if self.size > self.memory // 2:
+                self.before, self.lately, self.size = self.lately, {}, 0
+            self.lately[chunk] = known
+        return known
+
+    def _encode_new(self, chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
+        head, blank, rest = chunk.translate(_BLANKS).partition(b" ")
+        if not blank:
+            return head, b"", None
+        body, _, tail = rest.rpartition(b" ")
+        return head, self.words.of(body), tail
+
+    def join(self, chunks: list[bytes]) -> bytes:
+        """The ids of the text that the chunks make up, with the words across their joins encoded anew."""
+        ids, crossing = [], []
+        for chunk in chunks:
+            head, body, tail = self.encode(chunk)
+            crossing.append(head)
+            if tail is not None:
+                ids += self.words[b"".join(crossing)], body
+                crossing = [tail]
+        ids.append(self.words[b"".join(crossing)])
+        return b"".join(ids)
+
+
 @lru_cache(maxsize=2)
-def _word_ids(vocabulary: str) -> WordIds:
-    return WordIds(vocabulary)
+def _chunk_ids(vocabulary: str) -> ChunkIds:
+    """Kept by a worker from one task to the next."""
+    return ChunkIds(vocabulary)
 
 
 def read_vocabulary(vocabulary_file: str) -> str:
@@ -99,114 +157,6 @@ def chunk_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return text, starts, ends
 
 
-def _cut(batches):
-    """Each slice's distinct chunks, with the places (document, text, number in the text) that they have."""
-    for batch in pieces(batches):
-        data, offsets = text_bytes(batch.column("text"))
-        text, starts, ends = chunk_spans(data, offsets)
-        number = np.arange(len(text)) - np.searchsorted(text, text)
-        keys = span_hashes(data, starts, ends)
-        text_keys = span_hashes(data, offsets[:-1], offsets[1:])
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
-        begin = np.concatenate((first, [len(order)]))
-        owner = text[order]
-        deal = keys[order][first]
-        deal = np.where(np.diff(begin) > FREQUENT, mix(deal + text_keys[owner[first]]), deal)
-        places = pa.StructArray.from_arrays(
-            [batch.column("doc_id").take(pa.array(owner)), pa.array(text_keys[owner].view(np.int64)), pa.array(number[order])], names=["doc_id", "text_key", "number"]
-        )
-        whole = data.tobytes()
-        chunks = [whole[a:b] for a, b in zip(starts[order][first].tolist(), ends[order][first].tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(deal.view(np.int64)), pa.array(chunks, type=pa.binary()), pa.ListArray.from_arrays(pa.array(begin, type=pa.int32()), places)],
-            names=["deal", "chunk", "places"],
-        )
-
-
-def _encode_chunk(words: WordIds, chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
-    """The text before the first blank, the ids between the outer blanks, and the text after the last one.
-
-    A chunk without blanks is all first text and has no last one.
-    """
-    head, blank, rest = chunk.translate(_BLANKS).partition(b" ")
-    if not blank:
-        return head, b"", None
-    body, _, tail = rest.rpartition(b" ")
-    return head, words.of(body), tail
-
-
-def _encode_chunks(vocabulary: str):
-    def run(batches):
-        words, last, known = _word_ids(vocabulary), None, None
-        for batch in batches:
-            encoded = []
-            for chunk in batch.column("chunk").to_pylist():
-                if chunk != last:
-                    last, known = chunk, _encode_chunk(words, chunk)
-                encoded.append(known)
-            places = batch.column("places")
-            row = np.repeat(np.arange(batch.num_rows), np.asarray(places.value_lengths()))
-            size = np.cumsum(np.array([len(e[0]) + len(e[1]) + len(e[2] or b"") + 40 for e in encoded])[row])
-            columns = [pa.array([e[i] for e in encoded], type=pa.binary()) for i in range(3)]
-            flat, at = places.flatten(), 0
-            while at < len(row):
-                end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + BATCH_BYTES)))
-                yield pa.RecordBatch.from_arrays(
-                    [*flat.slice(at, end - at).flatten(), *(c.take(pa.array(row[at:end])) for c in columns)],
-                    names=["doc_id", "text_key", "number", "head", "ids", "tail"],
-                )
-                at = end
-
-    return run
-
-
-def _rows(batches):
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _join_chunks(vocabulary: str, doc_type: pa.DataType):
-    """One row per document from its chunks in order, the joins encoded anew."""
-
-    def texts(batches):
-        words, document, copies, seen, ids, open_text = _word_ids(vocabulary), None, 0, -1, [], b""
-        for doc_id, text_key, number, head, body, tail in _rows(batches):
-            if (doc_id, text_key) != document:
-                if document:
-                    ids.append(words[open_text])
-                    yield from [(document[0], b"".join(ids))] * copies
-                document, copies, seen, ids, open_text = (doc_id, text_key), 0, -1, [], b""
-            copies += number == 0  # a row that occurs twice has each of its chunks twice
-            if number == seen:
-                continue
-            seen = number
-            open_text += head
-            if tail is not None:
-                ids += words[open_text], body
-                open_text = tail
-        if document:
-            ids.append(words[open_text])
-            yield from [(document[0], b"".join(ids))] * copies
-
-    def run(batches):
-        found, size = [], 0
-        for row in texts(batches):
-            found.append(row)
-            size += len(row[1]) + 16
-            if size >= BATCH_BYTES:
-                yield _id_batch(found, doc_type)
-                found, size = [], 0
-        if found:
-            yield _id_batch(found, doc_type)
-
-    return run
-
-
-def _id_batch(rows: list[tuple], doc_type: pa.DataType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], type=doc_type), pa.array([r[1] for r in rows], type=pa.binary())], names=["doc_id", "ids"])
-
-
 def vocabulary_path(folder: str | None = None) -> str:
     """The default vocabulary in a folder of tokenizers, or in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -222,12 +172,20 @@ def encoded(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     encoded in each document anew.
     """
     vocabulary = read_vocabulary(vocabulary_file)
-    documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text"))
-    chunks = documents.mapInArrow(_cut, "deal bigint, chunk binary, places array<struct<doc_id: bigint, text_key: bigint, number: bigint>>")
-    chunks = chunks.repartition("deal").sortWithinPartitions("deal", "chunk")
-    parts = chunks.mapInArrow(_encode_chunks(vocabulary), "doc_id bigint, text_key bigint, number bigint, head binary, ids binary, tail binary")
-    parts = parts.repartition("doc_id", "text_key").sortWithinPartitions("doc_id", "text_key", "number")
-    return parts.mapInArrow(_join_chunks(vocabulary, pa.int64()), "doc_id bigint, ids binary")
+
+    def run(batches):
+        known = _chunk_ids(vocabulary)
+        for batch in pieces(batches):
+            data, offsets = text_bytes(batch.column("text"))
+            text, starts, ends = chunk_spans(data, offsets)
+            whole = data.tobytes()
+            known.words.learn(whole.translate(_BLANKS))
+            chunks = [whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            first = np.searchsorted(text, np.arange(batch.num_rows + 1)).tolist()
+            ids = [known.join(chunks[a:b]) for a, b in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, type=pa.binary())], names=["doc_id", "ids"])
+
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
 
 def decoded(tokens: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -237,9 +195,12 @@ def decoded(tokens: DataFrame, vocabulary_file: str) -> DataFrame:
     vocabulary = read_vocabulary(vocabulary_file)
 
     def run(batches):
-        tokenizer = _word_ids(vocabulary).tokenizer
+        tokenizer = _chunk_ids(vocabulary).words.tokenizer
+        # Without a decoder the text is the tokens with blanks between them; joining them here is faster.
+        plain = tokenizer.decoder is None and [tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab().values()) + 1)]
         for batch in pieces(batches, "ids", size=BATCH_BYTES):
-            texts = [tokenizer.decode(np.frombuffer(ids or b"", dtype="<u4").tolist(), skip_special_tokens=False) for ids in batch.column("ids").to_pylist()]
+            rows = [np.frombuffer(ids or b"", dtype="<u4").tolist() for ids in batch.column("ids").to_pylist()]
+            texts = [" ".join(map(plain.__getitem__, row)) if plain else tokenizer.decode(row, skip_special_tokens=False) for row in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, type=pa.string())], names=["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, text string")

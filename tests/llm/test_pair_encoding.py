@@ -43,6 +43,16 @@ def test_a_passage_is_cut_alike_in_every_text():
     assert len(set(chunks[0]) & set(chunks[1])) >= len(chunks[0]) - 2 > 10
 
 
+def test_chunks_are_encoded_once_while_they_are_in_use(monkeypatch):
+    known = pair_encoding.ChunkIds(pair_encoding.read_vocabulary(pair_encoding.vocabulary_path()), memory=20_000)
+    encoded, encode = [], known._encode_new
+    monkeypatch.setattr(known, "_encode_new", lambda chunk: encoded.append(chunk) or encode(chunk))
+    for i in range(200):
+        assert known.join([b"one passage that ", b"all texts hold", b" %d" % i]) == known.words.of(b"one passage that all texts hold %d" % i)
+    assert encoded.count(b"one passage that ") == 1
+    assert len(known.lately) + len(known.before) < 60
+
+
 def test_no_documents_have_no_ids(spark):
     assert pair_encoding.encoded(brute_force.odd_documents(spark).limit(0), pair_encoding.vocabulary_path()).count() == 0
 
