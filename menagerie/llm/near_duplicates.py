@@ -29,13 +29,13 @@ SMALL_SET_CELLS = 4096
 #: Sets with more shingles than this many per cell are thinned by hash, alike for all sets of a band.
 PER_CELL = 2
 #: Bits of a sketch, and the shingles that flip them at most. Up to that many, no set is thinned.
-BITS = 1024
-BIT_SHINGLES = 512
+BITS = 2048
+BIT_SHINGLES = 1024
 SKETCH = [f"bits{i}" for i in range(BITS // 64)]
 
 SKETCH_SCHEMA = (
     "doc_id bigint, set_id bigint, n_shingles bigint, "
-    "bands array<struct<level: int, cells: array<bigint>, bits: array<bigint>, n_bits: int>>"
+    "bands array<struct<level: int, cells: array<bigint>, bits: array<bigint>, n_bits: int, home: boolean>>"
 )
 
 
@@ -65,7 +65,7 @@ def _xor_by(values: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _sketches(shingles: np.ndarray, begin: np.ndarray, percent: int):
-    """For each text one sketch per band that a similar set may lie in: (text, cells, bits, bits set)."""
+    """For each text one sketch per band that a similar set may lie in, first for its own band."""
     n = np.diff(begin)
     band = np.frexp(np.maximum(n, 1).astype(np.float64))[1] - 1  # 2^band <= n < 2^(band + 1)
     for step in (0, 1):
@@ -92,7 +92,7 @@ def _sketches(shingles: np.ndarray, begin: np.ndarray, percent: int):
         sketch[part] = bits
         n_bits = np.bincount(text[bit_taken], minlength=len(n))
         ends = np.searchsorted(owner, np.arange(len(n) + 1))
-        yield used, level, keys.view(np.int64), ends, sketch.view(np.int64).reshape(len(n), -1), np.where(bit_rate >= 1.0, n_bits, -n_bits)
+        yield step == 0, used, level, keys.view(np.int64), ends, sketch.view(np.int64).reshape(len(n), -1), np.where(bit_rate >= 1.0, n_bits, -n_bits)
 
 
 def _sketch_batches(size: int, percent: int):
@@ -104,10 +104,10 @@ def _sketch_batches(size: int, percent: int):
             total = np.concatenate(([np.uint64(0)], np.cumsum(padded[:-1], dtype=np.uint64)))
             set_id = mix(total[begin[1:]] - total[begin[:-1]] + n.astype(np.uint64)).view(np.int64)
             bands: list[list] = [[] for _ in n]
-            for used, level, keys, ends, sketch, n_bits in _sketches(shingles, begin, percent):
+            for home, used, level, keys, ends, sketch, n_bits in _sketches(shingles, begin, percent):
                 for i in np.flatnonzero(used):
-                    bands[i].append({"level": level[i], "cells": keys[ends[i] : ends[i + 1]], "bits": sketch[i], "n_bits": n_bits[i]})
-            kind = pa.list_(pa.struct([("level", pa.int32()), ("cells", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())), ("n_bits", pa.int32())]))
+                    bands[i].append({"level": level[i], "cells": keys[ends[i] : ends[i + 1]], "bits": sketch[i], "n_bits": n_bits[i], "home": home})
+            kind = pa.list_(pa.struct([("level", pa.int32()), ("cells", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64())), ("n_bits", pa.int32()), ("home", pa.bool_())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(set_id), pa.array(n.astype(np.int64)), pa.array(bands, type=kind)],
                 names=["doc_id", "set_id", "n_shingles", "bands"],
@@ -131,12 +131,14 @@ def _may_be_similar(a: str, b: str, percent: int):
 
     The symmetric difference of similar sets is at most (100 - percent) / (100 + percent) of the sum of
     their sizes. That bound is exact for sets that were not thinned (n_bits > 0). For thinned ones it holds
-    on average, so five standard deviations are added.
+    on average: of so many flips some meet in one bit, and five standard deviations are added. Two sets
+    that both come from the band below are left to that band, where they are thinned less.
     """
     distance = sum((F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in SKETCH), F.lit(0))
     most = (F.abs(f"{a}n_bits") + F.abs(f"{b}n_bits")) * ((100 - percent) / (100 + percent))
-    slack = F.when(F.col(f"{a}n_bits") < 0, 5 * F.sqrt(most) + 2).otherwise(0)
-    return distance <= most + slack + 1e-9
+    thinned = BITS / 2 * (1 - F.exp(-2 * most / BITS)) + 5 * F.sqrt(most) + 2
+    limit = F.when(F.col(f"{a}n_bits") < 0, thinned).otherwise(most + 1e-9)
+    return (F.col(f"{a}home") | F.col(f"{b}home")) & (distance <= limit)
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
@@ -173,7 +175,7 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
 
     one_each = filled.join(owners, ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"])
     bands = one_each.select("set_id", "doc_id", F.explode("bands").alias("band"))
-    sketch = bands.select("set_id", "band.level", "band.n_bits", *[F.get("band.bits", F.lit(i)).alias(c) for i, c in enumerate(SKETCH)])
+    sketch = bands.select("set_id", "band.level", "band.n_bits", "band.home", *[F.get("band.bits", F.lit(i)).alias(c) for i, c in enumerate(SKETCH)])
     sketch = stored(sketch, "near-duplicate-bits")
     of = lambda side: sketch.select(*[F.col(c).alias(c if c == "level" else side + c) for c in sketch.columns])
     cells = bands.select("set_id", "doc_id", "band.level", F.explode("band.cells").alias("cell"))

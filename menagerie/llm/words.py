@@ -105,7 +105,7 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     return mix(found), begin
 
 
-def pieces(batches, column: str = "text", rows: int = 512, size: int = 2_000_000):
+def pieces(batches, column: str = "text", rows: int = 512, size: int = 500_000):
     """Arrow batches cut into slices of at most `rows` rows and about `size` bytes of text.
 
     Memory then follows the longest text and not the batch; every row is in one slice.
