@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.llm.sql_words import lower_words, own_shingles, shingles, spaced
-from menagerie.llm.storage import broadcast_if_small, stored
+from menagerie.llm.storage import broadcast_if_small, free_name, stored
 from menagerie.sources.tables import scan_table, table_path
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.75
+#: Items with fewer words don't make a document go.
+LEAST_WORDS = 5
 #: Smallest hashes kept of an item. An item held at 75 % misses all of them with a chance of 0.25^16.
 MIN_HASHES = 16
 
@@ -55,10 +57,16 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = SHIN
     return shares.filter(F.col("containment") >= contained)
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaks = stored(benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "benchmark-leaks")
-    return documents.join(broadcast_if_small(leaks), F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+def without_leaks(documents: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of at least ``least_words`` words, with all their columns.
+
+    A shorter item, such as the answer "yes", stands in many documents that never saw the benchmark.
+    :func:`benchmark_leaks` reports those as well.
+    """
+    telling = benchmark.filter(F.size(lower_words(spaced(F.col("text")))) >= least_words)
+    leaked_id = free_name(documents, "leaked_id")
+    leaks = stored(benchmark_leaks(documents, telling).select(F.col("doc_id").alias(leaked_id)).distinct(), "benchmark-leaks")
+    return documents.join(broadcast_if_small(leaks), F.col("doc_id").eqNullSafe(F.col(leaked_id)), "left_anti")
 
 
 def run_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.llm.folds import held_out
+from menagerie.llm.folds import calibrates, held_out
 from menagerie.llm.storage import stored
 from menagerie.llm.words import pieces, span_hashes, text_bytes, word_spans
 from menagerie.sources.tables import scan_table, table_path
@@ -127,8 +127,6 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
         return with_fold.select("doc_id", "held_out", F.lit(1.0).alias("score"), F.lit(1).alias("predicted"))
     model = FourierRidge(np.array(moments[1 : width + 1]), np.maximum(np.array(moments[width + 1 :]), 1e-6))
 
-    fits = F.crc32(F.concat(F.lit("fit "), F.col("doc_id").cast("string"))) % 4 != 0  # the rest calibrates
-
     def sums(batches):
         size = FOURIER_FEATURES + 1
         total, right = np.zeros((size, size)), np.zeros(size)
@@ -138,7 +136,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
             right += x.T @ np.asarray(batch.column("quality"))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([right.tobytes()])], names=["total", "right"])
 
-    parts = training.filter(fits).coalesce(SUMMING_TASKS).mapInArrow(sums, "total binary, right binary").collect()
+    parts = training.filter(~calibrates(F.col("doc_id"))).coalesce(SUMMING_TASKS).mapInArrow(sums, "total binary, right binary").collect()
     total = sum(np.frombuffer(p["total"]) for p in parts).reshape(FOURIER_FEATURES + 1, -1)
     right = sum(np.frombuffer(p["right"]) for p in parts)
     # The constant is free of the penalty: texts unlike all others get the mean label and not 0.
@@ -150,7 +148,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
             raw = model.raw(_matrix(batch.column("statistics"), width))
             yield pa.RecordBatch.from_arrays([pa.array(raw), batch.column("quality")], names=["raw", "quality"])
 
-    bins = training.filter(~fits).mapInArrow(raw_scores, "raw double, quality double").groupBy(F.floor(F.col("raw") * SCORE_BINS).alias("bin"))
+    bins = training.filter(calibrates(F.col("doc_id"))).mapInArrow(raw_scores, "raw double, quality double").groupBy(F.floor(F.col("raw") * SCORE_BINS).alias("bin"))
     bins = sorted(bins.agg(F.count("*").alias("n"), F.sum("quality").alias("good")).collect())
     at, share = isotonic_curve([b["bin"] / SCORE_BINS for b in bins], [b["n"] for b in bins], [b["good"] for b in bins]) if bins else (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 

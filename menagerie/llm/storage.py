@@ -25,3 +25,11 @@ def broadcast_if_small(table: DataFrame, most_rows: int = 1_000_000) -> DataFram
     Larger tables are joined as Spark sees fit, by a shuffle.
     """
     return F.broadcast(table) if table.count() <= most_rows else table
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, longer by as many underscores as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

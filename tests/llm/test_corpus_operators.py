@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from menagerie.llm import chats, decontamination, languages, licenses, near_duplicates, personal_data
+from pyspark.sql import functions as F
+
+from menagerie.llm import chats, decontamination, folds, languages, licenses, near_duplicates, personal_data
 from menagerie.llm import quality_classifier, quality_rules, sentence_pieces, web_archives
 from menagerie.llm.components import connected_components
 from tests.llm import brute_force
@@ -85,6 +87,12 @@ def test_models_are_right_on_held_out_rows(spark, labelled):
     assert sum(r["lang_pred"] == ("en" if r["doc_id"] % 2 else "fr") for r in spoken) >= 0.95 * len(spoken)
 
 
+@pytest.mark.parametrize("start", [1, 10**6, 10**7, 10**11])
+def test_documents_of_any_id_calibrate(spark, start):
+    ids = spark.range(start, start + 4000).filter(~folds.held_out(F.col("id")))
+    assert 0.2 < ids.filter(folds.calibrates(F.col("id"))).count() / ids.count() < 0.3
+
+
 def test_a_short_item_is_found_in_a_long_document(spark):
     rng = random.Random(2)
     item = made_up_text(rng, 30, start="q")
@@ -94,6 +102,13 @@ def test_a_short_item_is_found_in_a_long_document(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 7, 1.0)]
 
 
+def test_short_items_leave_documents_alone(spark):
+    documents = spark.createDataFrame([(1, "yes and no", 0), (2, "Say: yes, we can do it together!", 0), (None, None, 1)], "doc_id bigint, text string, leaked_id int")
+    items = spark.createDataFrame([(1, "yes"), (2, "yes we can do it")], "item_id bigint, text string")
+    kept = decontamination.without_leaks(documents, items)
+    assert kept.columns == documents.columns and [r.doc_id for r in kept.orderBy("doc_id").collect()] == [None, 1]
+
+
 def test_items_of_few_words_are_found(spark):
     documents = [(1, "So what is love? Nobody knows."), (2, "他说：“中国的首都是哪里？”我不知道。"), (3, "what is it, love"), (4, "首都在哪里"), (5, "ประเทศไทยอยู่ที่ไหน")]
     items = [(1, "What is love"), (2, "中国的首都是哪里？"), (3, "อยู่ที่ไหน"), (4, "。"), (5, "首都")]
