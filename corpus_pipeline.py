@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.llm import decontamination, near_duplicates, personal_data, quality_classifier, sentence_pieces
-from menagerie.llm.storage import broadcast_if_small, stored
+from menagerie.llm.storage import broadcast_if_small, free_name, stored
 from menagerie.sources.tables import scan_table, table_path
 
 
 def _without(docs: DataFrame, ids: DataFrame, purpose: str) -> DataFrame:
     """The documents whose doc_id is not among ``ids``."""
-    gone = broadcast_if_small(stored(ids.select(F.col("doc_id").alias("gone_id")).distinct(), purpose))
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    gone_id = free_name(docs, "gone_id")
+    gone = broadcast_if_small(stored(ids.select(F.col("doc_id").alias(gone_id)).distinct(), purpose))
+    return docs.join(gone, F.col("doc_id") == F.col(gone_id), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
