@@ -26,6 +26,7 @@ PHRASES = {
 }
 
 #: Sentences of public license notices, found also with changed, missing or added words, and their labels.
+#: Where a notice and a longer one that begins with it stand in the same place, only the longer one counts.
 NOTICES = {
     "all rights reserved": "all-rights-reserved",
     "licensed under cc by nc": "cc-by-nc",
@@ -37,12 +38,27 @@ NOTICES = {
     "this work is licensed under the gnu general public license version 3": "gpl-3.0",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under a creative commons attribution": "cc-by",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "creative commons attribution noncommercial noderivs": "cc-by-nc-nd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
 
 #: Two-word runs that tell one license from another: a notice that has them is not found without them.
-DECISIVE = ["version 2", "version 3", "gnu general", "apache license", "mit license", "commons attribution", "mozilla public"]
+DECISIVE = [
+    "version 2", "version 3", "gnu general", "gnu lesser", "gnu affero", "apache license", "mit license", "mozilla public",
+    "commons attribution", "attribution noncommercial", "attribution non", "attribution sharealike", "attribution share",
+    "attribution noderivatives", "attribution noderivs", "noncommercial sharealike", "noncommercial noderivatives", "noncommercial noderivs",
+]
 
 #: Share of a notice's two-word runs that a span must have.
 COVERED = 0.8
@@ -52,18 +68,22 @@ NEIGHBOURS = 3
 
 def _license_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """Every two-word run of the license texts with its place: a few hundred rows at most, by their constants."""
-    rows = [(text, label, base) for texts, base in ((phrases, True), (notices, False)) for text, label in texts.items()]
-    texts = spark.createDataFrame(rows, "license_text string, label string, is_phrase boolean")
+    beginning = lambda text, texts: min((t for t in texts if f"{text} ".startswith(f"{t} ")), key=len)
+    rows = [(text, beginning(text, texts), label, base) for texts, base in ((phrases, True), (notices, False)) for text, label in texts.items()]
+    texts = spark.createDataFrame(rows, "license_text string, beginning string, label string, is_phrase boolean")
     words = F.split("license_text", " ")
     runs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1)))
     decisive = F.array(*[F.xxhash64(*map(F.lit, run.split(" "))) for run in DECISIVE])
     n_decisive = F.size(F.filter(runs, lambda r: F.array_contains(decisive, r)))
-    placed = texts.select("license_text", "label", "is_phrase", (F.size(words) - 1).alias("n_runs"), n_decisive.alias("n_decisive"), F.posexplode(runs).alias("license_at", "run"))
+    placed = texts.select("license_text", "beginning", "label", "is_phrase", (F.size(words) - 1).alias("n_runs"), n_decisive.alias("n_decisive"), F.posexplode(runs).alias("license_at", "run"))
     return placed.withColumn("decisive", F.array_contains(decisive, F.col("run")))
 
 
 def _verified(spans: DataFrame, key: list[str], longest: int) -> DataFrame:
-    """The spans of notices with the largest share of different places that one stretch of the text has."""
+    """The spans of notices with the largest share of different places that one stretch of the text has.
+
+    Of notices that begin alike and stand in the same place, the longest is kept: it names the license exactly.
+    """
     matches = spans.select(*key, "span", "first_word", F.explode(F.flatten("matches")).alias("match")).select("*", "match.at")
     stretch = Window.partitionBy("doc_id", "text_id", "license_text", "span").orderBy("at").rangeBetween(0, longest + NEIGHBOURS * 2 - 1)
     near = F.filter(F.collect_list("match").over(stretch), lambda m: m["at"] < F.col("at") + F.col("n_runs") + NEIGHBOURS * 2)
@@ -72,7 +92,10 @@ def _verified(spans: DataFrame, key: list[str], longest: int) -> DataFrame:
     whole = F.size(F.filter("places", lambda p: p["decisive"])) == F.col("n_decisive")
     share = F.size("places") / F.col("n_runs")
     found = matches.withColumn("share", share).filter((share >= COVERED) & whole)
-    return found.groupBy("doc_id", "text_id", "label", "is_phrase", "span", "first_word").agg(F.max("share").alias("share"))
+    found = found.groupBy(*key, "span", "first_word").agg(F.max("share").alias("share"))
+    same_place = Window.partitionBy("doc_id", "text_id", "beginning").orderBy("first_word").rangeBetween(-NEIGHBOURS, NEIGHBOURS)
+    found = found.withColumn("longest_runs", F.max("n_runs").over(same_place)).filter("n_runs = longest_runs")
+    return found.select("doc_id", "text_id", "label", "is_phrase", "span", "first_word", "share")
 
 
 def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -91,7 +114,7 @@ def license_scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, notice
     runs = once(words, lambda all_words: F.transform(all_words, lambda w, i: F.xxhash64(w, F.get(all_words, i + 1))))
     placed = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(runs).alias("at", "run"))
     licenses = F.broadcast(_license_runs(documents.sparkSession, phrases, notices))
-    key = ["doc_id", "text_id", "license_text", "label", "is_phrase", "n_runs", "n_decisive"]
+    key = ["doc_id", "text_id", "license_text", "beginning", "label", "is_phrase", "n_runs", "n_decisive"]
     votes = placed.join(licenses, "run").select(*key, "license_at", "decisive", "at", (F.col("at") - F.col("license_at")).alias("diagonal")).distinct()
     diagonals = votes.groupBy(*key, "diagonal").agg(F.count("*").alias("votes"), F.collect_list(F.when(~F.col("is_phrase"), F.struct("at", "license_at", "decisive"))).alias("matches"))
 
