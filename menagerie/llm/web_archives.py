@@ -25,15 +25,32 @@ from menagerie.sources.tables import scan_table, table_path
 LEAST_SHARED_BYTES = 100
 RECORD_END = "\r\n\r\n"
 BLOCK = 1 << 20
+#: A reader passes its payloads on when it holds so many bytes of them.
+MOST_HELD = 16 << 20
 INDEX_SCHEMA = "archive string, position bigint, length bigint, page_id bigint"
+RECORD_SCHEMA = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 _LENGTH = re.compile(rb"\r\nContent-Length: (\d+)\r\n")
 
 
+def worker_address(path: str) -> str:
+    """The address under which pyarrow opens a path that Spark knows.
+
+    Both read hdfs, viewfs, gs and abfss addresses. Spark has names of its own for S3, and a Databricks file
+    store is mounted at /dbfs on every worker. Credentials come from the workers' environment.
+    """
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return f"file://{os.path.abspath(path)}"
+    if scheme in ("file", "dbfs"):
+        return f"file://{'/dbfs' if scheme == 'dbfs' else ''}/{rest.lstrip('/')}"
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"
+
+
 def _file_system(path: str):
     """The file system of a path and the path within it, on a worker."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path if re.match(r"[a-z0-9]+:", path) else f"file://{os.path.abspath(path)}")
+    return fs.FileSystem.from_uri(worker_address(path))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -59,15 +76,24 @@ def page_records(pages: DataFrame) -> DataFrame:
     return page.select("page_id", text.alias("record"))
 
 
-def _records(stream):
-    """The records of a gzip file, inflated in one pass; memory holds one record and one block."""
-    inflate, held, need = zlib.decompressobj(31), bytearray(), 0
+def inflated(stream):
+    """The content of a gzip file in parts of at most ``BLOCK`` bytes, however well it is compressed."""
+    inflate = zlib.decompressobj(31)
     while block := stream.read(BLOCK):
-        while block:
-            held += inflate.decompress(block)
-            block = inflate.unused_data
-            if block:
-                inflate = zlib.decompressobj(31)
+        full = False
+        while block or full:
+            part = inflate.decompress(block, BLOCK)
+            block, full = inflate.unconsumed_tail, len(part) == BLOCK
+            if inflate.eof:
+                block, full, inflate = inflate.unused_data, False, zlib.decompressobj(31)
+            yield part
+
+
+def records(stream):
+    """The records of a gzip file, inflated in one pass; memory holds one record and one part."""
+    held, need = bytearray(), 0
+    for part in inflated(stream):
+        held += part
         at = 0
         while len(held) - at >= max(need, 4):
             head = held.find(b"\r\n\r\n", at)
@@ -93,7 +119,7 @@ def _normalised(folder: str):
                 places: list[tuple] = []
                 position = 0
                 with source.open_input_stream(inner, compression=None) as stream, target.open_output_stream(out, compression=None) as archive:
-                    for record in _records(stream):
+                    for record in records(stream):
                         deflate = zlib.compressobj(4, zlib.DEFLATED, 31)
                         member = deflate.compress(record) + deflate.flush()
                         archive.write(member)
@@ -124,11 +150,17 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     files.delete(path, True)  # the streams that this call wrote; the archives hold all their records
 
 
-def _read(folder: str):
+def _read(folder: str, payloads: bool):
+    names = [field.split(" ")[0] for field in RECORD_SCHEMA.split(", ")] + ["payload"] * payloads
+    kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
+
+    def table(rows):
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], type=kinds[i]) for i in range(len(names))], names=names)
+
     def run(batches):
         open_name, archive = None, None
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for name, position, length in zip(*(batch.column(c).to_pylist() for c in ("archive", "position", "length"))):
                 if name != open_name:
                     system, inner = _file_system(f"{folder}/archives/{name}")
@@ -140,24 +172,25 @@ def _read(folder: str):
                 if fields["WARC-Type"] == "response" and (hashlib.sha256(payload).hexdigest(), len(payload)) != (digest, size):
                     raise ValueError(f"{name}: the payload at {position} is not the one that was written")
                 ids = [int(v[10:-1]) if (v := fields.get(k, "")) and v[10:-1] else None for k in ("WARC-Record-ID", "WARC-Refers-To")]
-                rows.append((ids[0], size, digest, fields["WARC-Type"], ids[1], payload))
-            kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
-            names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], type=k) for i, k in enumerate(kinds)], names=names)
+                rows.append((ids[0], size, digest, fields["WARC-Type"], ids[1], *[payload] * payloads))
+                held += len(payload) * payloads
+                if held >= MOST_HELD:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
 
     return run
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Every record of ``write_archives``, found by the index.
 
     Returns page_id, payload_bytes and payload_digest (both of the full payload, also for revisits),
-    record_type, refers_to (the page that a revisit repeats) and payload (empty for revisits). Payloads are
-    checked against their digest.
+    record_type, refers_to (the page that a revisit repeats) and, if ``payloads``, payload (empty for revisits).
+    Payloads are checked against their digest in any case.
     """
     places = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index").select("archive", "position", "length")
-    schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
-    return places.mapInArrow(_read(folder), schema)
+    return places.mapInArrow(_read(folder, payloads), RECORD_SCHEMA + ", payload binary" * payloads)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
@@ -168,7 +201,7 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     """
     folder = new_run_folder(pages.sparkSession, "archives")
     write_archives(pages, folder)
-    return read_archives(pages.sparkSession, folder).drop("payload")
+    return read_archives(pages.sparkSession, folder, payloads=False)
 
 
 def run_archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
