@@ -2,7 +2,7 @@
 
 A document may be thousands of times longer than a test item, so their Jaccard similarity says nothing.
 What counts is the share of the item's shingles that the document holds. An item is known by its smallest
-shingle hashes. Above the largest of these no shingle of a document needs to be looked up; with a short item
+shingle hashes, the more of them the larger it is. Above the largest of these no shingle of a document needs to be looked up; with a short item
 among the others that leaves out next to nothing.
 """
 
@@ -19,7 +19,8 @@ SHINGLE_WORDS = 5
 CONTAINED = 0.75
 #: Items with fewer words don't make a document go.
 LEAST_WORDS = 5
-#: Smallest hashes kept of an item. An item held at 75 % misses all of them with a chance of 0.25^16.
+#: Most of an item's smallest hashes that are looked up. Items of up to 60 shingles need no more to be found for
+#: certain; a larger one that is held at 75 % misses all of them with a chance of 0.25^16.
 MIN_HASHES = 16
 
 
@@ -35,11 +36,12 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, size: int = SHIN
     """
     items = benchmark.select("item_id", F.explode(own_shingles(F.col("text"), size)).alias("shingle")).distinct()
     items = items.groupBy("item_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
-    items = stored(items.withColumn("size_class", F.floor(F.log2(F.size("shingles"))).cast("int")), "benchmark-items")
-    least = items.select("item_id", "size_class", F.explode(F.slice("shingles", 1, MIN_HASHES)).alias("shingle"))
-    limits = least.groupBy("size_class").agg(F.max("shingle").alias("highest"))
-    highest = limits.agg(F.max("highest")).first()[0]
-    keys = stored(least.select("shingle", "item_id"), "benchmark-hashes")
+    items = stored(items, "benchmark-items")
+    # A document that holds enough of an item lacks so few of its shingles that it has one of the smallest.
+    lacking = F.size("shingles") - F.ceil(F.size("shingles") * contained - 1e-9)
+    n_keys = F.least(lacking.cast("int") + 1, F.lit(MIN_HASHES))
+    keys = stored(items.select(F.explode(F.slice("shingles", F.lit(1), n_keys)).alias("shingle"), "item_id"), "benchmark-hashes")
+    highest = keys.agg(F.max("shingle")).first()[0]
 
     n_words = F.size(lower_words(spaced(F.col("text"))))
     short = benchmark.select(n_words.alias("n")).filter(F.col("n").between(1, size - 1)).distinct().collect()  # size - 1 rows at most
