@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from menagerie.llm.words import mix, pieces, span_hashes, text_bytes
 from menagerie.sources.tables import scan_table, table_path
 
-#: Longer words are cut into lattices of this many bytes, at a character.
-LONGEST_WORD = 64
+#: Words of more bytes, as in scripts without blanks, are cut into lattices wherever no piece crosses.
+LONG_WORD = 64
+#: After so many bytes the summed weights of a lattice are scaled anew, to stay within the range of a double.
+SCALED_AFTER = 16
 #: The weight of a single byte's token, against at least 1/33,000 for a piece.
 BYTE_WEIGHT = 1e-7
 SLOTS = 1 << 19
@@ -95,23 +97,43 @@ class Pieces:
         return self.joined[np.arange(begin[-1]) + np.repeat(self.begins[tokens] - begin[:-1], n)]
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where lattices begin: at each text, at a blank after something else, and before and after a line feed."""
+def _word_cuts(vocabulary: Pieces, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where lattices begin: at each text, at a blank after something else, and before and after a line feed.
+
+    Long words are cut further at places that no piece crosses. Every segmentation has a boundary there, so
+    the cuts change no probability.
+    """
     blank, feed = data == 32, data == 10
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[1:-1] = (blank[1:] & ~blank[:-1]) | feed[1:] | feed[:-1]
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
-    long = np.flatnonzero(np.diff(cuts) > LONGEST_WORD)
-    extra = []
-    for i in long:
-        at = cuts[i] + LONGEST_WORD - 4
-        while at < cuts[i + 1]:
-            while at > 0 and data[at] & 0xC0 == 0x80:
-                at -= 1
-            extra.append(at)
-            at += LONGEST_WORD - 4
-    return np.union1d(cuts, np.array(extra, dtype=np.int64)) if extra else cuts
+    n = np.diff(cuts)
+    long = np.repeat(n > LONG_WORD, n)
+    place = np.flatnonzero(long)
+    if not len(place):
+        return cuts
+    end = np.repeat(cuts[1:], n)[place]
+    crossings = np.zeros(len(data) + 1, dtype=np.int32)
+    at, code = place, np.zeros(len(place), dtype=np.uint64)
+    for k in range(1, vocabulary.longest + 1):
+        code = _extended(code, data[at + k - 1])
+        token = vocabulary.find(code)
+        hit = at[token >= 0]
+        crossings[hit + 1] += 1  # no place is twice among the hits
+        crossings[hit + k] -= 1
+        more = (token > -2) & (at + k < end)
+        at, end, code = at[more], end[more], code[more]
+        if not len(at):
+            break
+    begins[place] |= np.cumsum(crossings)[place] == 0
+    return np.flatnonzero(begins)
+
+
+def _extended(code: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """The hashes of texts with one more byte each; see ``Pieces``."""
+    code = (code + byte + np.uint64(1)) * _STEP
+    return code ^ (code >> np.uint64(32))
 
 
 def _lattice(vocabulary: Pieces, data: np.ndarray, begins: np.ndarray, ends: np.ndarray):
@@ -128,14 +150,23 @@ def _lattice(vocabulary: Pieces, data: np.ndarray, begins: np.ndarray, ends: np.
     level = np.concatenate(([0], np.cumsum(alive)))
     total = np.zeros(level[-1])
     total[: alive[0]] = 1.0
-    found_at, found_end, found_token, found_part = [], [], [], []
-    for t in range(longest):
+    # A weight stands for itself times two to the power of its place's scale.
+    scale, power = np.zeros(len(total), dtype=np.int32), np.zeros(len(n), dtype=np.int32)
+    found, joined = [], []
+    for t in range(longest + 1):
+        if t and t % SCALED_AFTER == 0:
+            change = np.frexp(total[level[t] : level[t + 1]])[1]
+            power[: alive[t]] += change
+            for ahead in range(t, min(t + vocabulary.longest, longest + 1)):
+                total[level[ahead] : level[ahead + 1]] = np.ldexp(total[level[ahead] : level[ahead + 1]], -change[: alive[ahead]])
+        scale[level[t] : level[t + 1]] = power[: alive[t]]
+        if t == longest:
+            break
         word = np.arange(alive[t + 1])
         code = np.zeros(len(word), dtype=np.uint64)
         for k in range(1, min(vocabulary.longest, longest - t) + 1):
             text = data[begins[word] + t + k - 1]
-            code = (code + text + np.uint64(1)) * _STEP
-            code ^= code >> np.uint64(32)
+            code = _extended(code, text)
             token = vocabulary.find(code)
             hit = token >= 0
             uses = [(word[hit], token[hit])]
@@ -143,20 +174,23 @@ def _lattice(vocabulary: Pieces, data: np.ndarray, begins: np.ndarray, ends: np.
                 alone = ~vocabulary.single[text]
                 uses.append((word[alone], vocabulary.byte_tokens[text[alone]]))
             for who, what in uses:
+                if not len(who):
+                    continue
                 # The same factor for every byte changes no probability and keeps the products within range.
                 part = total[level[t] + who] * (vocabulary.weights[what] * 100.0**k)
                 total[level[t + k] + who] += part
-                found_at.append(level[t] + who)
-                found_end.append(level[t + k] + who)
-                found_token.append(what)
-                found_part.append(part)
+                found.append((level[t + k] + who, level[t] + who, what, part))
             more = (token > -2) & (n[word] > t + k)
             word, code = word[more], code[more]
             if not len(word):
                 break
-    end = np.concatenate(found_end)
+        if len(found) > 4096:  # thousands of short arrays take far more memory than their content
+            joined.append([np.concatenate(c) for c in zip(*found)])
+            found = []
+    end, at, token, part = (np.concatenate(c) for c in zip(*joined, *found))
     order = np.argsort(end, kind="stable")
-    end, at, token, part = end[order], np.concatenate(found_at)[order], np.concatenate(found_token)[order], np.concatenate(found_part)[order]
+    end, at, token, part = end[order], at[order], token[order], part[order]
+    part = np.ldexp(part, scale[at] - scale[end])
     head = np.searchsorted(end, np.arange(len(total) + 1))
     # Whole numbers, so that the sums do not depend on the other words of the batch.
     chance = np.cumsum(np.rint(part / total[end] * CHANCES).astype(np.int64))
@@ -173,7 +207,7 @@ def sampled_tokens(vocabulary: Pieces, texts: pa.Array, keys: np.ndarray) -> tup
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64), np.ones(len(offsets) - 1, bool)
-    cuts = _word_cuts(data, offsets)
+    cuts = _word_cuts(vocabulary, data, offsets)
     begins, ends = cuts[:-1], cuts[1:]
     kind, words = pd.factorize(span_hashes(data, begins, ends))
     example = np.empty(len(words), dtype=np.int64)

@@ -1,7 +1,12 @@
+import gzip
 import hashlib
+import io
 import os
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -109,6 +114,25 @@ def test_short_items_leave_documents_alone(spark):
     assert kept.columns == documents.columns and [r.doc_id for r in kept.orderBy("doc_id").collect()] == [None, 1]
 
 
+def test_leaks_match_brute_force(spark):
+    rng = random.Random(5)
+    items = {i: made_up_text(rng, n, words=10**6) for i, n in enumerate([1, 4, 5, 6, 8, 9, 12, 16, 30, 80, 300])}
+    documents = {}
+    for text in items.values():
+        for changed in (0, 1, 2, 5, 20):
+            words = text.split()
+            for at in rng.sample(range(len(words)), min(changed, len(words))):
+                words[at] = "new"
+            documents[len(documents)] = " ".join([made_up_text(rng, 50), *words, made_up_text(rng, 50)])
+    expected = set()
+    for i, text in items.items():
+        size = min(5, len(text.split()))
+        wanted = brute_force.shingle_set(text, size)
+        expected |= {(d, i) for d, held in documents.items() if len(wanted & brute_force.shingle_set(held, size)) >= 0.75 * len(wanted)}
+    found = decontamination.benchmark_leaks(spark.createDataFrame(list(documents.items()), "doc_id bigint, text string"), spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_items_of_few_words_are_found(spark):
     documents = [(1, "So what is love? Nobody knows."), (2, "他说：“中国的首都是哪里？”我不知道。"), (3, "what is it, love"), (4, "首都在哪里"), (5, "ประเทศไทยอยู่ที่ไหน")]
     items = [(1, "What is love"), (2, "中国的首都是哪里？"), (3, "อยู่ที่ไหน"), (4, "。"), (5, "首都")]
@@ -127,7 +151,15 @@ def test_license_notices_are_verified(spark):
     gpl, reserved = "This work is licensed under the GNU General Public License", "All rights reserved. "
     texts = [gpl, f"{gpl} version 2", f"{gpl}, version 3", "all rights, all rights", reserved * 4, f"{gpl} version 3. ".replace("General", "Lesser General")]
     rows = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
-    assert [r["labels"] for r in rows] == ["gpl", "gpl", "gpl,gpl-3.0", "", "all-rights-reserved", ""]
+    assert [r["labels"] for r in rows] == ["gpl", "gpl", "gpl,gpl-3.0", "", "all-rights-reserved", "lgpl"]
+
+
+def test_the_most_specific_license_counts(spark):
+    cc = "Licensed under Creative Commons Attribution"
+    texts = {f"{cc} 4.0": "cc-by", f"{cc}-NonCommercial 4.0": "cc-by-nc", f"{cc}-ShareAlike 4.0": "cc-by-sa", f"{cc}-NonCommercial-ShareAlike": "cc-by-nc-sa",
+             f"{cc}-NoDerivatives": "cc-by-nd", f"{cc} 4.0, its pictures under other terms: {cc}-NonCommercial": "cc-by,cc-by-nc", "GNU Affero General Public License": "agpl"}
+    rows = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in rows] == list(texts.values())
 
 
 def test_personal_data_matches_brute_force(spark):
@@ -160,6 +192,46 @@ def test_tokens_are_reproducible_and_decode_to_the_text(spark):
     assert texts == {i: t or "" for i, t in enumerate(brute_force.ODD_TEXTS)}
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    return sentence_pieces.Pieces(sentence_pieces.model_path())
+
+
+@pytest.mark.parametrize("text", ["abcab", " the", "é1"])
+def test_drawn_segmentations_have_their_probability(vocabulary, text):
+    data = text.encode()
+    tokens = {t: i for i, t in enumerate(vocabulary.texts) if t}
+    tokens |= {bytes([b]): int(vocabulary.byte_tokens[b]) for b in data if not vocabulary.single[b]}
+
+    def segmentations(rest):
+        if not rest:
+            yield (), 1.0
+        for k in range(1, len(rest) + 1):
+            if (token := tokens.get(rest[:k])) is not None:
+                for others, weight in segmentations(rest[k:]):
+                    yield (token, *others), vocabulary.weights[token] * weight
+
+    weights = dict(segmentations(data))
+    n = 20_000
+    drawn, first, lossless = sentence_pieces.sampled_tokens(vocabulary, pa.array([text] * n), np.arange(n))
+    counts = Counter(tuple(drawn[a:b].tolist()) for a, b in zip(first[:-1], first[1:]))
+    assert lossless.all() and set(counts) <= set(weights)
+    for tokens_of, weight in weights.items():
+        share = weight / sum(weights.values())
+        assert abs(counts[tokens_of] / n - share) < 5 * (share / n) ** 0.5 + 1e-4
+
+
+def test_long_words_are_one_lattice(vocabulary):
+    rng = random.Random(4)
+    stretch = "".join(rng.choice(["the", "in", "er", "x", "Q"]) for _ in range(1000))
+    drawn, first, lossless = sentence_pieces.sampled_tokens(vocabulary, pa.array([stretch] * 200), np.arange(200))
+    assert lossless.all()
+    ends = [set(np.cumsum(vocabulary.lengths[drawn[a:b]]).tolist()) for a, b in zip(first[:-1], first[1:])]
+    for place in set.intersection(*ends) - {len(stretch)}:  # a boundary in every draw: few or no pieces cross it
+        crossing = [stretch[a:b] for a in range(max(0, place - 8), place) for b in range(place + 1, place + 9) if stretch[a:b].encode() in vocabulary.texts]
+        assert sum(vocabulary.weights[vocabulary.texts.index(c.encode())] for c in crossing) < 0.01
+
+
 def test_snapshots_of_longer_chats_go(spark):
     # Made-up chat turns: 1 is a snapshot of 2, 4 equals 2, 3 has the same first turn only.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "<|im_end|>"), (3, 0, "user", "hi"), (3, 1, None, None), (4, 0, "user", "hi"), (4, 1, "assistant", "<|im_end|>"), (4, 1, "assistant", "<|im_end|>")]
@@ -169,6 +241,19 @@ def test_snapshots_of_longer_chats_go(spark):
     assert next(r["chat"] for r in found if r["conv_id"] == 2) == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\n< |im_end|><|im_end|>\n"
 
 
+def test_archives_are_inflated_in_bounded_parts():
+    record = lambda text: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(text), text)
+    records = [record(b" " * 50_000_000), record(b""), record(b"a\r\n\r\nb"), record(b"\0" * (1 << 20))]
+    joined = gzip.compress(b"".join(records[:2])) + gzip.compress(b"".join(records[2:]))
+    assert max(map(len, web_archives.inflated(io.BytesIO(joined)))) <= web_archives.BLOCK
+    assert list(web_archives.records(io.BytesIO(joined))) == records
+
+
+def test_storage_addresses_for_workers():
+    known = {"s3a://b/k": "s3://b/k", "s3n://b/k": "s3://b/k", "dbfs:/a/b": "file:///dbfs/a/b", "file:/a": "file:///a", "/a": "file:///a", "hdfs://h:1/a": "hdfs://h:1/a"}
+    assert {path: web_archives.worker_address(path) for path in known} == known
+
+
 def test_archives_give_back_every_page(spark):
     html = {1: "<p>é</p>\r\n\r\n" * 20, 2: None, 3: "<p>é</p>\r\n\r\n" * 20, 4: "short", 5: "short", 6: "x" * 3_000_000}
     pages = spark.createDataFrame([(i, "http://a\nb", h) for i, h in html.items()], "page_id bigint, url string, html string")
