@@ -272,3 +272,22 @@ def test_pipeline_keeps_columns_until_the_tokens(spark, sf0001):
         if name != corpus_pipeline.STAGES[-1][0]:
             assert documents.columns == before.columns
     assert all(r["lossless"] for r in documents.collect())
+
+
+def test_pipeline_stages_take_odd_rows(spark, sf0001):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    long, other = made_up_text(rng, 80, words=5000), made_up_text(rng, 80, words=5000)
+    rows = [(1, long, 0), (1, other, 1), (1, other, 1), (2, long + " more", 2), (None, long, 3), (None, None, 4), (4, "", 5), (5, "", 6)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, gone_id int").selectExpr("*", "'s' AS source", "'en' AS lang", "length(text) AS n_chars", "1 AS text_key")
+    distinct = corpus_pipeline.distinct_documents(spark, documents, sf0001)
+    kept = distinct.collect()
+    assert distinct.columns == documents.columns
+    assert sum((r.text or "").startswith(long) for r in kept) == 1 and [r.doc_id for r in kept if r.text == other] == [1]
+    assert sorted(r.gone_id for r in kept if not r.text) == [4, 5, 6]
+    for table in (documents, documents.limit(0)):
+        for name, stage in corpus_pipeline.STAGES:
+            before, table = table, stage(spark, table, sf0001)
+            assert name == corpus_pipeline.STAGES[-1][0] or table.columns == before.columns
+        assert all(r["lossless"] for r in table.collect())
