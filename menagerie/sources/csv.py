@@ -5,13 +5,18 @@ These options keep every value: blanks are kept, quotes are escaped by doubling,
 multi-line, and on read only an unquoted empty field is NULL while a quoted ``""`` stays an empty
 string. Doubles are written in their shortest exact form (``Infinity``, ``NaN`` included).
 Multi-line files cannot be split, so exports keep one file per task.
+
+CSV has no nested values. Arrays, structs, maps and variants are written as JSON text and read back by the
+declared schema. A map needs text as keys, and a binary value in a variant comes back as its Base64 text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from menagerie.operators.names import quoted
 from menagerie.session import new_run_folder, new_token
 from menagerie.sources.checkpoint import write_parquet_checkpoint
 
@@ -30,8 +35,28 @@ _COMMON = {
 }
 
 
+_NESTED = (T.ArrayType, T.StructType, T.MapType, T.VariantType)
+#: JSON keeps NULL fields, and all six decimals of a second.
+_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _to_text(field: T.StructField):
+    column = F.col(quoted(field.name))
+    return F.to_json(column, _JSON).alias(field.name) if isinstance(field.dataType, _NESTED) else column
+
+
+def _from_text(field: T.StructField):
+    column = F.col(quoted(field.name))
+    if isinstance(field.dataType, T.VariantType):
+        return F.parse_json(column).alias(field.name)
+    if isinstance(field.dataType, _NESTED):
+        return F.from_json(column, field.dataType, {**_JSON, "mode": "FAILFAST"}).alias(field.name)
+    return column
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with one header line each into a folder that must be new."""
+    df = df.select(*map(_to_text, df.schema))
     df.write.mode("errorifexists").options(**_COMMON).csv(path)
 
 
@@ -42,8 +67,9 @@ def read_csv(
 
     Columns are taken by position; without ``by_position`` a header with other names fails too.
     """
-    return (
-        spark.read.schema(schema)
+    flat = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, _NESTED) else f.dataType) for f in schema])
+    lines = (
+        spark.read.schema(flat)
         .options(**_COMMON)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
@@ -52,6 +78,7 @@ def read_csv(
         .option("enforceSchema", by_position)
         .csv(path)
     )
+    return lines.select(*map(_from_text, schema))
 
 
 def load_raw(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -138,7 +138,8 @@ def append_once(
 
 def conform_types(df: DataFrame) -> DataFrame:
     """Cast columns to the types the target table stores: every integer to 64-bit, every
-    floating type to double; decimals keep precision and scale; other types are unchanged."""
+    floating type to double; structs, maps and binary values to variants; decimals keep precision
+    and scale; other types are unchanged. A map's keys become text, as a variant's names are."""
     casts = []
     for f in df.schema.fields:
         c = F.col(quoted(f.name))
@@ -146,6 +147,12 @@ def conform_types(df: DataFrame) -> DataFrame:
             c = c.cast("long")
         elif isinstance(f.dataType, T.FloatType):
             c = c.cast("double")
+        elif isinstance(f.dataType, T.StructType):
+            c = F.to_variant_object(c)
+        elif isinstance(f.dataType, T.MapType):
+            c = F.to_variant_object(F.transform_keys(c, lambda key, _: key.cast("string")))
+        elif isinstance(f.dataType, T.BinaryType):
+            c = c.cast("variant")
         casts.append(c.alias(f.name))
     return df.select(*casts)
 

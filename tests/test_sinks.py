@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from menagerie.functions.sink_types import sink_type
 from menagerie.plans.refresh import publish_via_csv
 from menagerie.session import new_run_folder, path_exists
 from menagerie.sources.checkpoint import write_parquet_checkpoint
@@ -109,6 +110,22 @@ def test_conform_types_keeps_decimal_scale(spark):
     assert out.first().m == decimal.Decimal("6.9")
 
 
+def test_nested_columns_are_stored_as_the_reported_type(spark):
+    df = spark.createDataFrame([((1, "x"), {2: 0.5}, b"ab", [1]), (None, None, None, None)], "s struct<a: int, b: string>, m map<int, double>, b binary, l array<int>")
+    stored = publish_table(conform_types(df), fresh_namespace(spark, "t_variant"), "t")
+    assert {f.name: sink_type(f.dataType) for f in stored.schema} == {f.name: sink_type(f.dataType) for f in df.schema}
+    assert [f.dataType.simpleString() for f in stored.schema] == ["variant", "variant", "variant", "array<int>"]
+    values = stored.selectExpr("variant_get(s, '$.b', 'string')", "variant_get(m, '$.2', 'double')", "cast(b AS binary)").collect()
+    assert sorted(map(tuple, values), key=repr) == [("x", 0.5, b"ab"), (None, None, None)]
+
+
+def test_struct_columns_are_published_through_csv(spark):
+    df = spark.createDataFrame([(1, (5, 'a "b"'), ["x", None]), (2, None, [])], "i int, s struct<a: int, b: string>, l array<string>")
+    loaded = publish_via_csv(spark, df, fresh_namespace(spark, "t_csv_nested"), "t")
+    found = loaded.orderBy("i").selectExpr("i", "variant_get(s, '$.b', 'string') AS b", "l").collect()
+    assert list(map(tuple, found)) == [(1, 'a "b"', ["x", None]), (2, None, [])]
+
+
 def test_parquet_checkpoint_round_trip(spark):
     df = spark.createDataFrame([(1, " é ", float("nan")), (2, None, -0.0)], "i long, s string, d double")
     back = write_parquet_checkpoint(df, new_run_folder(spark, "ckpt-test"))
