@@ -32,6 +32,9 @@ PER_CELL = 2
 BITS = 2048
 BIT_SHINGLES = 1024
 SKETCH = [f"bits{i}" for i in range(BITS // 64)]
+#: The part of a sketch that texts which meet in a cell are compared by first. A comparison of all of it is too long a
+#: method for the JVM to compile, and takes a hundred times as long.
+FIRST_LOOK = SKETCH[: len(SKETCH) // 2]
 
 SKETCH_SCHEMA = (
     "doc_id bigint, set_id bigint, n_shingles bigint, "
@@ -126,6 +129,16 @@ def _set_batches(size: int):
     return run
 
 
+def _distance(a: str, b: str, columns: list[str]):
+    return sum((F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in columns), F.lit(0))
+
+
+def _most_different(n_bits, thinned, percent: int):
+    """The largest Hamming distance of similar sets that together have ``n_bits`` flips; see :func:`_may_be_similar`."""
+    most = n_bits * ((100 - percent) / (100 + percent))
+    return F.when(thinned, BITS / 2 * (1 - F.exp(-2 * most / BITS)) + 5 * F.sqrt(most) + 2).otherwise(most + 1e-9)
+
+
 def _may_be_similar(a: str, b: str, percent: int):
     """Whether the Hamming distance of two bit sketches allows the similarity.
 
@@ -134,11 +147,8 @@ def _may_be_similar(a: str, b: str, percent: int):
     on average: of so many flips some meet in one bit, and five standard deviations are added. Two sets
     that both come from the band below are left to that band, where they are thinned less.
     """
-    distance = sum((F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in SKETCH), F.lit(0))
-    most = (F.abs(f"{a}n_bits") + F.abs(f"{b}n_bits")) * ((100 - percent) / (100 + percent))
-    thinned = BITS / 2 * (1 - F.exp(-2 * most / BITS)) + 5 * F.sqrt(most) + 2
-    limit = F.when(F.col(f"{a}n_bits") < 0, thinned).otherwise(most + 1e-9)
-    return (F.col(f"{a}home") | F.col(f"{b}home")) & (distance <= limit)
+    limit = _most_different(F.abs(f"{a}n_bits") + F.abs(f"{b}n_bits"), F.col(f"{a}n_bits") < 0, percent)
+    return (F.col(f"{a}home") | F.col(f"{b}home")) & (_distance(a, b, SKETCH) <= limit)
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
@@ -166,7 +176,8 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     Equal sets are joined first and are one node from then on, however many copies there are. In every
     cell's group the texts are then compared with one leader, which links most of a large family without
     comparing its members with each other. What the groups still hold of different components is compared
-    in a second join that emits only the pairs whose sketches are close.
+    in a second join that emits only the pairs whose sketches are close, first by half of each sketch: its
+    distance is at most that of the whole, so no similar pair is lost.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text"))
     sketches = stored(documents.mapInArrow(_sketch_batches(size, percent), SKETCH_SCHEMA), "near-duplicate-sketches")
@@ -186,20 +197,28 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     met = stored(met.select("cell", "level", "set_id", "leader"), "near-duplicate-cells")
 
     pairs = met.filter("set_id != leader").select("level", F.least("set_id", "leader").alias("a_set_id"), F.greatest("set_id", "leader").alias("b_set_id")).distinct()
-    pairs = pairs.join(of("a_"), ["level", "a_set_id"]).join(of("b_"), ["level", "b_set_id"]).filter(_may_be_similar("a_", "b_", percent))
-    pairs = stored(pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct(), "near-duplicate-pairs")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(of("a_"), ["level", "a_set_id"]).join(of("b_"), ["level", "b_set_id"]).filter(_may_be_similar("a_", "b_", percent))
+        return pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
+
+    pairs = stored(close(pairs), "near-duplicate-pairs")
     links = stored(_verified(pairs, documents, owners, size, percent), "near-duplicate-links")
     parts = stored(connected_components(links), "near-duplicate-parts")
 
     apart = met.select("cell", "level", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     apart = apart.withColumn("component", F.coalesce("component", "set_id"))
     mixed = apart.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("cell")
-    apart = stored(apart.join(mixed, "cell", "left_semi").join(sketch, ["level", "set_id"]).drop("level"), "near-duplicate-apart")
+    # The limit for two sets of one size grows with it, so the larger of two such limits holds for both sets.
+    limit = _most_different(2 * F.abs("n_bits"), F.col("n_bits") < 0, percent).alias("limit")
+    look = sketch.select("level", "set_id", "home", limit, *FIRST_LOOK)
+    apart = stored(apart.join(mixed, "cell", "left_semi").join(look, ["level", "set_id"]), "near-duplicate-apart")
     left = apart.select("cell", *[F.col(c).alias(f"a_{c}") for c in apart.columns if c != "cell"])
     right = apart.select("cell", *[F.col(c).alias(f"b_{c}") for c in apart.columns if c != "cell"])
-    close = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_component") != F.col("b_component")) & _may_be_similar("a_", "b_", percent)
-    rest = left.join(right, (left["cell"] == right["cell"]) & close).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
-    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "near-duplicate-pairs")
+    other = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_component") != F.col("b_component")) & (F.col("a_home") | F.col("b_home"))
+    near = _distance("a_", "b_", FIRST_LOOK) <= F.greatest("a_limit", "b_limit")
+    rest = left.join(right, (left["cell"] == right["cell"]) & other & near).select(F.col("a_level").alias("level"), "a_set_id", "b_set_id").distinct()
+    rest = stored(close(rest).join(pairs, ["a", "b"], "left_anti"), "near-duplicate-pairs")
     links = links.union(_verified(rest, documents, owners, size, percent))
     parts = connected_components(links).withColumnRenamed("node", "set_id")
 
