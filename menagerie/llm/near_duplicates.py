@@ -4,6 +4,7 @@ Each distinct shingle flips one cell of a sketch, so the cells in which two sket
 as many as the shingles that only one of the texts has. Similar texts therefore agree in many cells.
 Texts are sketched per band of set sizes; texts that agree in a cell meet in a join, the Hamming
 distance of a bit sketch discards most of them, and the shingle sets themselves decide the rest.
+Where too many texts agree in a cell, they are compared only if they share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -32,9 +33,13 @@ PER_CELL = 2
 BITS = 2048
 BIT_SHINGLES = 1024
 SKETCH = [f"bits{i}" for i in range(BITS // 64)]
-#: The part of a sketch that texts which meet in a cell are compared by first. A comparison of all of it is too long a
-#: method for the JVM to compile, and takes a hundred times as long.
-FIRST_LOOK = SKETCH[: len(SKETCH) // 2]
+#: The sketch folded in half, by which texts that meet in a cell are compared first. A comparison of all of it is too
+#: long a method for the JVM to compile, and takes a hundred times as long.
+FIRST_LOOK = [f"fold{i}" for i in range(len(SKETCH) // 2)]
+#: Texts in a cell that are compared one by one. The members of larger groups are found by their rarest shingles.
+FEW = 32
+#: Sizes that differ by less than this factor share a band when texts are matched by their rarest shingles.
+SIZE_STEP = 1.05
 
 SKETCH_SCHEMA = (
     "doc_id bigint, set_id bigint, n_shingles bigint, "
@@ -98,14 +103,19 @@ def _sketches(shingles: np.ndarray, begin: np.ndarray, percent: int):
         yield step == 0, used, level, keys.view(np.int64), ends, sketch.view(np.int64).reshape(len(n), -1), np.where(bit_rate >= 1.0, n_bits, -n_bits)
 
 
+def _set_ids(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """An id for each text's set of shingles; equal sets have equal ids."""
+    padded = np.concatenate((mix(shingles + np.uint64(3)), [np.uint64(0)]))
+    total = np.concatenate(([np.uint64(0)], np.cumsum(padded[:-1], dtype=np.uint64)))
+    return mix(total[begin[1:]] - total[begin[:-1]] + np.diff(begin).astype(np.uint64)).view(np.int64)
+
+
 def _sketch_batches(size: int, percent: int):
     def run(batches):
         for batch in pieces(batches):
             shingles, begin = shingle_sets(batch.column("text"), size)
             n = np.diff(begin)
-            padded = np.concatenate((mix(shingles + np.uint64(3)), [np.uint64(0)]))
-            total = np.concatenate(([np.uint64(0)], np.cumsum(padded[:-1], dtype=np.uint64)))
-            set_id = mix(total[begin[1:]] - total[begin[:-1]] + n.astype(np.uint64)).view(np.int64)
+            set_id = _set_ids(shingles, begin)
             bands: list[list] = [[] for _ in n]
             for home, used, level, keys, ends, sketch, n_bits in _sketches(shingles, begin, percent):
                 for i in np.flatnonzero(used):
@@ -124,7 +134,7 @@ def _set_batches(size: int):
         for batch in pieces(batches):
             shingles, begin = shingle_sets(batch.column("text"), size)
             sets = pa.ListArray.from_arrays(pa.array(begin, type=pa.int32()), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), sets], names=["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, begin)), sets], names=["set_id", "shingles"])
 
     return run
 
@@ -151,12 +161,60 @@ def _may_be_similar(a: str, b: str, percent: int):
     return (F.col(f"{a}home") | F.col(f"{b}home")) & (_distance(a, b, SKETCH) <= limit)
 
 
+def _sets_of(set_ids: DataFrame, documents: DataFrame, owners: DataFrame, size: int) -> DataFrame:
+    """The shingles of each set_id, from the text of its owner. Repeated rows of an owner repeat its set."""
+    wanted = stored(set_ids.join(owners, "set_id").select("doc_id").distinct(), "near-duplicate-texts")
+    picked = documents.join(broadcast_if_small(wanted), "doc_id", "left_semi")
+    return stored(picked.select("text").mapInArrow(_set_batches(size), "set_id bigint, shingles array<bigint>"), "near-duplicate-sets")
+
+
+def _sharing_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (level, a_set_id, b_set_id) of different components that may be similar, with none that is left out.
+
+    ``members`` has set_id and component, ``sets`` the shingles. All sets are put in one order, with the rarest
+    shingles first. Similar sets share so many that the first shared one comes early in both: what stands at
+    ``place`` of n leaves n - place for the overlap. Passages that many texts have come late, and edits that only
+    one text has match nothing, so large families and common lines make few pairs. Shingles of a single component
+    can't be shared with another one and count as rarest.
+    """
+    items = sets.join(members, "set_id").select("set_id", "component", F.explode("shingles").alias("shingle"))
+    held = items.groupBy("shingle").agg(F.count("*").alias("times"), F.min("component").alias("low"), F.max("component").alias("high"))
+    held = items.select("set_id", "shingle").join(held.filter("low < high").select("shingle", "times"), "shingle")
+    held = held.groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("times", "shingle"))).alias("held"))
+    sizes = sets.select("set_id", F.size("shingles").cast("bigint").alias("n")).distinct().join(members, "set_id")
+    placed = held.join(sizes, "set_id").select("set_id", "component", "n", (F.col("n") - F.size("held")).alias("before"), F.posexplode("held.shingle").alias("i", "shingle"))
+
+    def reaches(n, place, other):
+        """Whether an overlap of n - place is enough for a set of n shingles and one of ``other``."""
+        return (n - place) * (100 + percent) >= percent * (n + other)
+
+    n, place, least = F.col("n"), F.col("place"), F.col("n") * percent / 100
+    early = placed.withColumn("place", F.col("before") + F.col("i")).drop("before", "i").filter(reaches(n, place, least))
+    early = stored(early, "near-duplicate-rare")
+    # Members of a shingle's largest component are compared only with those outside of it.
+    counts = early.groupBy("shingle", "component").count()
+    largest = counts.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+    early = early.join(largest.filter("components > 1"), "shingle").withColumn("outside", F.col("component") != F.col("largest"))
+
+    band = lambda size: F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)))
+    columns = lambda side: [F.col(c).alias(side + c) for c in ("set_id", "component", "n", "place")]
+    smaller = early.filter(reaches(n, place, n)).withColumn("with_outside", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    smaller = smaller.select("shingle", band(n).alias("band"), "with_outside", *columns("a_"))
+    larger = early.withColumn("band", F.explode(F.sequence(band(least), band(n))))
+    larger = larger.filter(reaches(n, place, F.greatest(least, F.floor(F.pow(F.lit(SIZE_STEP), "band")))))
+    larger = larger.select("shingle", "band", F.col("outside").alias("with_outside"), *columns("b_"))
+    a_n, b_n = F.col("a_n"), F.col("b_n")
+    ordered = F.struct("a_n", "a_set_id") < F.struct("b_n", "b_set_id")
+    enough = reaches(a_n, F.col("a_place"), b_n) & reaches(b_n, F.col("b_place"), a_n)
+    same = [smaller[c] == larger[c] for c in ("shingle", "band", "with_outside")]
+    pairs = smaller.join(larger, [*same, F.col("a_component") != F.col("b_component"), ordered, enough])
+    # The larger set's own band, in which the smaller one has a sketch too.
+    return pairs.select((F.length(F.bin("b_n")) - 1).alias("level"), "a_set_id", "b_set_id").distinct()
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
     """Of the pairs (a, b: set ids), those whose shingle sets have the similarity."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(owners, "set_id"), "near-duplicate-texts")
-    picked = documents.join(broadcast_if_small(wanted), "doc_id")
-    sets = picked.select("set_id", "text").mapInArrow(_set_batches(size), "set_id bigint, shingles array<bigint>")
-    sets = stored(sets, "near-duplicate-sets")
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), documents, owners, size)
     both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
     both = both.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -176,8 +234,8 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     Equal sets are joined first and are one node from then on, however many copies there are. In every
     cell's group the texts are then compared with one leader, which links most of a large family without
     comparing its members with each other. What the groups still hold of different components is compared
-    in a second join that emits only the pairs whose sketches are close, first by half of each sketch: its
-    distance is at most that of the whole, so no similar pair is lost.
+    in a second join: in small groups one by one, first by the folded sketches, whose distance is at most that
+    of the whole ones; in larger groups by the rarest shingles (see :func:`_sharing_rare_shingles`).
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text"))
     sketches = stored(documents.mapInArrow(_sketch_batches(size, percent), SKETCH_SCHEMA), "near-duplicate-sketches")
@@ -208,16 +266,22 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
 
     apart = met.select("cell", "level", "set_id").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     apart = apart.withColumn("component", F.coalesce("component", "set_id"))
-    mixed = apart.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("cell")
+    mixed = apart.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    apart = stored(apart.join(mixed.filter("low < high").select("cell", "members"), "cell"), "near-duplicate-apart")
+    crowd = stored(apart.filter(F.col("members") > FEW).select("set_id", "component").distinct(), "near-duplicate-crowd")
+    rare = _sharing_rare_shingles(crowd, _sets_of(crowd.select("set_id"), documents, owners, size), percent)
+
     # The limit for two sets of one size grows with it, so the larger of two such limits holds for both sets.
     limit = _most_different(2 * F.abs("n_bits"), F.col("n_bits") < 0, percent).alias("limit")
-    look = sketch.select("level", "set_id", "home", limit, *FIRST_LOOK)
-    apart = stored(apart.join(mixed, "cell", "left_semi").join(look, ["level", "set_id"]), "near-duplicate-apart")
+    folds = [F.col(a).bitwiseXOR(F.col(b)).alias(c) for a, b, c in zip(SKETCH, SKETCH[len(FIRST_LOOK) :], FIRST_LOOK)]
+    apart = apart.filter(F.col("members") <= FEW).drop("members").join(sketch.select("level", "set_id", "home", limit, *folds), ["level", "set_id"])
+    apart = stored(apart, "near-duplicate-apart")
     left = apart.select("cell", *[F.col(c).alias(f"a_{c}") for c in apart.columns if c != "cell"])
     right = apart.select("cell", *[F.col(c).alias(f"b_{c}") for c in apart.columns if c != "cell"])
     other = (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_component") != F.col("b_component")) & (F.col("a_home") | F.col("b_home"))
     near = _distance("a_", "b_", FIRST_LOOK) <= F.greatest("a_limit", "b_limit")
-    rest = left.join(right, (left["cell"] == right["cell"]) & other & near).select(F.col("a_level").alias("level"), "a_set_id", "b_set_id").distinct()
+    rest = left.join(right, (left["cell"] == right["cell"]) & other & near).select(F.col("a_level").alias("level"), "a_set_id", "b_set_id")
+    rest = rest.union(rare.select("level", F.least("a_set_id", "b_set_id"), F.greatest("a_set_id", "b_set_id"))).distinct()
     rest = stored(close(rest).join(pairs, ["a", "b"], "left_anti"), "near-duplicate-pairs")
     links = links.union(_verified(rest, documents, owners, size, percent))
     parts = connected_components(links).withColumnRenamed("node", "set_id")

@@ -53,6 +53,43 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == brute_force.components(texts)
 
 
+def crowded_texts():
+    """Made-up texts: edited copies of one text, many of them too different to link, and others that share a passage."""
+    rng = random.Random(5)
+    base, passage = made_up_text(rng, 120, words=10**6).split(), made_up_text(rng, 30, words=10**6)
+    copies = [[w if rng.random() > share else f"new{rng.randrange(10**6)}" for w in base] for share in [0.01, 0.03, 0.05] * 60]
+    copies += [[w for w in copy if rng.random() > 0.01] for copy in copies[:60]]
+    return dict(enumerate([" ".join(copy) for copy in copies] + [f"{passage} {made_up_text(rng, 40, words=10**6)}" for _ in range(120)]))
+
+
+def test_large_groups_of_texts_are_not_compared_one_by_one(spark, monkeypatch):
+    texts, groups, store = crowded_texts(), [], near_duplicates.stored
+
+    def watched(frame, purpose):
+        kept = store(frame, purpose)
+        if purpose == "near-duplicate-apart":
+            groups.append(kept)
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(frame).collect()}
+    assert found == brute_force.components(texts)
+    # The last of these tables is joined with itself on the cell.
+    assert groups[-1].groupBy("cell").count().agg(F.max("count")).first()[0] <= 32
+
+
+def test_rare_shingles_find_every_similar_pair(spark):
+    sets = [{hash(s) for s in brute_force.shingle_set(text)} for text in crowded_texts().values()]
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    frame = spark.createDataFrame([(i, list(s)) for i, s in enumerate(sets)], "set_id bigint, shingles array<bigint>")
+    members = frame.select("set_id", F.col("set_id").alias("component"))
+    pairs = near_duplicates._sharing_rare_shingles(members, frame.union(frame.limit(9)), 75).collect()
+    found = {tuple(sorted((r["a_set_id"], r["b_set_id"]))) for r in pairs}
+    assert len(similar) > 1000 and similar <= found
+    assert len(found - similar) < len(sets) ** 2 / 8
+
+
 def test_operators_take_odd_rows(spark):
     odd = brute_force.odd_documents(spark)
     n = odd.count()
