@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from menagerie.operators.names import quoted
 from menagerie.plans.enriched import JOINED_CATALOG_SQL, joined_catalog
-from menagerie.plans.merge import one_row_per_key
+from menagerie.plans.merge import few_broadcast, one_row_per_key, row_hashes
 from menagerie.schemas import JOINED_COLUMNS, KEY
 from menagerie.session import run_storage
 from menagerie.sources.checkpoint import reliable_checkpoint
@@ -50,6 +50,16 @@ def _write_partition(rows: DataFrame, namespace: str, name: str, column: str, lo
     spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS PARTITION ({column} = {load})")
 
 
+def _unchanged(rows: DataFrame, namespace: str, load: int) -> DataFrame:
+    """The IDs (known_key) whose row is that of their version after a load. Only IDs and hashes are moved for it."""
+    hashes = row_hashes(JOINED_COLUMNS)
+    versions = rows.sparkSession.table(qualified(namespace, VERSION_TABLE)).filter(F.col("valid_from") <= load)
+    versions = versions.select(F.col(KEY).alias("known_key"), F.struct("valid_from", *hashes).alias("version"))
+    current = versions.groupBy("known_key").agg(F.max("version").alias("version"))
+    same = (F.col(KEY) == F.col("known_key")) & (F.col("hash_1") == F.col("version.hash_1")) & (F.col("hash_2") == F.col("version.hash_2"))
+    return reliable_checkpoint(rows.select(KEY, *hashes).join(current, same).select("known_key"))
+
+
 def take_in(download: DataFrame, namespace: str) -> DataFrame:
     """Extend the history in ``namespace`` by a download with the catalog's 42 columns, and return all of it.
 
@@ -69,9 +79,7 @@ def take_in(download: DataFrame, namespace: str) -> DataFrame:
         rows, aside = one_row_per_key(reliable_checkpoint(download.select(*JOINED_COLUMNS)), KEY)
         _write_partition(aside, namespace, ASIDE_TABLE, "load", load)
         if before:
-            known = catalog_after(spark, namespace, before).select(F.col(KEY).alias("known_key"), F.struct(*JOINED_COLUMNS).alias("known"))
-            same = (F.col(KEY) == F.col("known_key")) & F.struct(*JOINED_COLUMNS).eqNullSafe(F.col("known"))
-            rows = reliable_checkpoint(rows.join(known, same, "left_anti"))
+            rows = rows.join(few_broadcast(_unchanged(rows, namespace, before)), F.col(KEY) == F.col("known_key"), "left_anti")
         _write_partition(rows, namespace, VERSION_TABLE, "valid_from", load)
     view = qualified(namespace, HISTORY_VIEW)
     spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('last_load' = '{load}') AS {_versions_sql(namespace, load)}")

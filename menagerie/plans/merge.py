@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menagerie.operators.names import quoted
 from menagerie.plans.enriched import joined_catalog
 from menagerie.schemas import JOINED_COLUMNS, KEY, RAW_SCHEMA, SLICE_GROUPS
 from menagerie.session import run_storage
@@ -17,21 +18,43 @@ from menagerie.sources.versions import remove_old_versions
 
 DOWNLOAD_TABLE = "creature_raw"
 QUARANTINE_TABLE = "creature_quarantine"
+#: Keys that every executor may get a copy of.
+FEW_KEYS = 1_000_000
+
+
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes, ``hash_1`` and ``hash_2``, that together stand for a row.
+
+    Rows equal in every column (NULL equals NULL, NaN equals NaN) have equal hashes; others differ in one of them
+    but for a chance of about 1 in 2^128. Hashes skip NULLs, so the places of the NULLs are hashed too.
+    """
+    blank = [F.col(quoted(c)).isNull() for c in columns]
+    values = [F.col(quoted(c)) for c in columns]
+    return [F.xxhash64(*values, *blank).alias("hash_1"), F.xxhash64(*blank, *values).alias("hash_2")]
+
+
+def few_broadcast(keys: DataFrame) -> DataFrame:
+    """Stored keys, marked for broadcast if they are few, so that a join leaves the other side's rows in place."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows that can replace others, one for each key, and those to set aside.
 
     Rows equal in every column (NULL equals NULL, NaN equals NaN) count once. Rows without a key and all rows
-    of a key that still has different ones are set aside, repeats included. The smallest and the greatest row
-    of a key are equal exactly if all are, so no task holds a key's rows.
+    of a key that still has different ones are set aside, repeats included. Keys are counted and compared by
+    the hashes of their rows, so that only rows of repeated keys are ever moved, and no task holds a key's rows.
     """
-    row = F.struct(*rows.columns)
-    ends = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("of_key")).agg(F.min(row).alias("low"), F.max(row).alias("high"))
-    ends = reliable_checkpoint(ends.select("of_key", "low", F.col("low").eqNullSafe(F.col("high")).alias("one_row")))
-    different = ends.filter("NOT one_row").select("of_key")
-    aside = rows.filter(F.col(key).isNull()).unionByName(rows.join(different, F.col(key) == F.col("of_key"), "left_semi"))
-    return ends.filter("one_row").select("low.*"), aside
+    known = F.col(key).isNotNull()
+    keys = rows.filter(known).select(F.col(key).alias("of_key"), *row_hashes(rows.columns)).groupBy("of_key")
+    ends = [F.min(h) == F.max(h) for h in ("hash_1", "hash_2")]
+    repeated = keys.agg(F.count("*").alias("times"), (ends[0] & ends[1]).alias("one_row")).filter("times > 1")
+    repeated = reliable_checkpoint(repeated.select("of_key", "one_row"))
+    same_key = F.col(key) == F.col("of_key")
+    different, equal = few_broadcast(repeated.filter("NOT one_row")), few_broadcast(repeated.filter("one_row"))
+    aside = rows.filter(~known).unionByName(rows.join(different, same_key, "left_semi"))
+    once = rows.filter(known).join(few_broadcast(repeated), same_key, "left_anti")
+    return once.unionByName(rows.join(equal, same_key, "left_semi").dropDuplicates([key])), aside
 
 
 def merge_release(spark: SparkSession, csv_path: str, namespace: str) -> dict[str, DataFrame]:

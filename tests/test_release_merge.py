@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from menagerie.plans import merge
 from menagerie.plans.merge import merge_release, merged_catalog, one_row_per_key, release_changes
 from menagerie.plans.merge import MERGED_CATALOG_SQL, RELEASE_CHANGES_SQL, run_release_changes
 from menagerie.operators.relational import split_table
@@ -61,6 +62,16 @@ def test_rows_of_a_key_are_one_or_set_aside(spark):
     assert one_row_per_key(kept.limit(0), "k")[0].count() == 0
 
 
+def test_only_repeated_keys_are_stored(spark, monkeypatch):
+    stored, store = [], merge.reliable_checkpoint
+    monkeypatch.setattr(merge, "reliable_checkpoint", lambda frame: stored.append(store(frame)) or stored[-1])
+    rows = [(k, f"name {k}", None) for k in range(50)] + [(7, "name 7", None), (8, None, "name 8")]
+    kept, aside = one_row_per_key(spark.createDataFrame(rows, "k bigint, s string, t string"), "k")
+    assert sorted(r.k for r in kept.collect()) == [k for k in range(50) if k != 8]
+    assert sorted((r.k, r.s or "", r.t or "") for r in aside.collect()) == [(8, "", "name 8"), (8, "name 8", "")]
+    assert [sorted(map(tuple, frame.collect())) for frame in stored] == [[(7, True), (8, False)]]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
 def test_changes_match_sql(spark, folder, request):
     source = request.getfixturevalue(folder)
