@@ -253,6 +253,18 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _token_batches(vocabulary: Pieces):
+    """Encodes Arrow batches in small slices: a lattice takes some 250 times the memory of its text, and workers keep much of it."""
+
+    def run(batches):
+        for batch in pieces(batches, rows=2048):
+            tokens, first, lossless = sampled_tokens(vocabulary, batch.column("text"), np.asarray(batch.column("seed"), dtype=np.int64))
+            lists = pa.ListArray.from_arrays(pa.array(first, type=pa.int32()), pa.array(tokens))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(first)), pa.array(lossless)], names=["doc_id", "tokens", "n_tokens", "lossless"])
+
+    return run
+
+
 def encoded(documents: DataFrame, model_file: str) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, tokens, n_tokens and lossless.
 
@@ -263,14 +275,8 @@ def encoded(documents: DataFrame, model_file: str) -> DataFrame:
     """
     vocabulary = Pieces(model_file)
 
-    def run(batches):
-        for batch in pieces(batches, size=1_500_000, rows=2048):
-            tokens, first, lossless = sampled_tokens(vocabulary, batch.column("text"), np.asarray(batch.column("seed"), dtype=np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(first, type=pa.int32()), pa.array(tokens))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(np.diff(first)), pa.array(lossless)], names=["doc_id", "tokens", "n_tokens", "lossless"])
-
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("seed"))
-    return texts.mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, tokens array<int>, n_tokens bigint, lossless boolean")
+    return texts.mapInArrow(_token_batches(vocabulary), f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, tokens array<int>, n_tokens bigint, lossless boolean")
 
 
 def decoded(tokens: DataFrame, model_file: str) -> DataFrame:

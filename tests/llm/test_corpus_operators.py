@@ -3,6 +3,7 @@ import hashlib
 import io
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -269,6 +270,19 @@ def test_long_words_are_one_lattice(vocabulary):
         assert sum(vocabulary.weights[vocabulary.texts.index(c.encode())] for c in crossing) < 0.01
 
 
+def test_encoding_a_large_batch_takes_little_memory(vocabulary):
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("etaoinshrdlu", k=7)) for _ in range(250)) for _ in range(700)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(700), "text": texts, "seed": range(700)})
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in sentence_pieces._token_batches(vocabulary)([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 700 and peak < 200e6
+
+
 def test_snapshots_of_longer_chats_go(spark):
     # Made-up chat turns: 1 is a snapshot of 2, 4 equals 2, 3 has the same first turn only.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "<|im_end|>"), (3, 0, "user", "hi"), (3, 1, None, None), (4, 0, "user", "hi"), (4, 1, "assistant", "<|im_end|>"), (4, 1, "assistant", "<|im_end|>")]
